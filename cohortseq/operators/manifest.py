@@ -85,7 +85,7 @@ def parse_sample_ids(sample_sheet: DataFrame) -> DataFrame:
         return F.get(parts, i)
 
     date_text = field(0)
-    run_date = F.when(date_text.rlike(r"^[0-9]{8}$"), F.try_to_date(date_text, F.lit("yyyyMMdd")))
+    run_date = F.when(date_text.rlike(r"^[0-9]{8}$"), F.try_to_date(date_text, "yyyyMMdd"))
     library = field(1)
     coverage = F.when(
         library.rlike(r"[0-9]X$"), F.regexp_extract(library, r"([0-9]+)X$", 1).try_cast("int")
