@@ -46,11 +46,13 @@ def overlap_join(left: DataFrame, right: DataFrame, how: str = "inner", bin_size
 
     Both sides have ``chrom, start, end`` (0-based half-open); the right side's
     columns come back prefixed ``r_``.  ``how`` is ``inner`` (each overlapping
-    pair once) or ``left_semi`` (each left row once if it overlaps anything).
-    Empty ranges never overlap.
+    pair once), ``left_semi`` (each left row once if it overlaps anything) or
+    ``left_anti`` (left rows that overlap nothing).  Empty ranges never overlap.
     """
+    if how == "left_anti":
+        return _overlap_anti(left, right, bin_size)
     if how not in ("inner", "left_semi"):
-        raise ValueError("how must be 'inner' or 'left_semi'")
+        raise ValueError("how must be 'inner', 'left_semi' or 'left_anti'")
     r = right.select([F.col(c).alias(f"r_{c}") for c in right.columns]).filter(F.col("r_end") > F.col("r_start"))
     left = left.filter(F.col("end") > F.col("start"))
     short = F.col("end") - F.col("start") <= bin_size
@@ -72,7 +74,7 @@ def overlap_join(left: DataFrame, right: DataFrame, how: str = "inner", bin_size
     r_tight = r.withColumn("_bin", F.explode(_bins(F.col("r_start"), F.col("r_end"), bin_size)))
     ll = left.filter(~short)
     if how == "left_semi":
-        ll = ll.withColumn("_row", F.monotonically_increasing_id())
+        ll = ll.withColumn("_semi_row", F.monotonically_increasing_id())
     ll = ll.withColumn("_bin", F.explode(_bins(F.col("start"), F.col("end"), bin_size)))
     cond_l = [
         ll["chrom"] == r_tight["r_chrom"],
@@ -83,10 +85,20 @@ def overlap_join(left: DataFrame, right: DataFrame, how: str = "inner", bin_size
     ]
     part_long = ll.join(r_tight, cond_l, how).drop("_bin")
     if how == "left_semi":
-        part_long = part_long.dropDuplicates(["_row"]).drop("_row")
+        part_long = part_long.dropDuplicates(["_semi_row"]).drop("_semi_row")
     return part_short.unionByName(part_long)
 
 
+def _overlap_anti(left: DataFrame, right: DataFrame, bin_size: int) -> DataFrame:
+    """Left rows overlapping no right row, repeats kept (empty ranges overlap nothing).
+
+    The multiset difference of the left rows and their semi-join keeps each
+    non-overlapping occurrence and needs no row identifiers, which would not
+    be stable across re-evaluation of a shuffled input.
+    """
+    return left.exceptAll(overlap_join(left, right, "left_semi", bin_size))
+
+
 def overlap_length(a_start, a_end, b_start, b_end):
     """Bases shared by two half-open ranges (0 when disjoint)."""
     return F.greatest(F.least(a_end, b_end) - F.greatest(a_start, b_start), F.lit(0))
