@@ -41,16 +41,19 @@ def _bins(start, end, bin_size):
     return F.sequence(F.floor(start / bin_size), F.floor((end - 1) / bin_size))
 
 
-def overlap_join(left: DataFrame, right: DataFrame, how: str = "inner", bin_size: int = DEFAULT_BIN) -> DataFrame:
+def overlap_join(left: DataFrame, right: DataFrame, how: str = "inner", bin_size: int = DEFAULT_BIN,
+                 keys: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``left`` paired with overlapping rows of ``right`` on the same ``chrom``.
 
     Both sides have ``chrom, start, end`` (0-based half-open); the right side's
     columns come back prefixed ``r_``.  ``how`` is ``inner`` (each overlapping
     pair once), ``left_semi`` (each left row once if it overlaps anything) or
     ``left_anti`` (left rows that overlap nothing).  Empty ranges never overlap.
+    ``keys`` names further columns present on both sides that must be equal
+    (for example ``sample_id``); they become part of the equi-join key.
     """
     if how == "left_anti":
-        return _overlap_anti(left, right, bin_size)
+        return _overlap_anti(left, right, bin_size, keys)
     if how not in ("inner", "left_semi"):
         raise ValueError("how must be 'inner', 'left_semi' or 'left_anti'")
     r = right.select([F.col(c).alias(f"r_{c}") for c in right.columns]).filter(F.col("r_end") > F.col("r_start"))
@@ -67,7 +70,7 @@ def overlap_join(left: DataFrame, right: DataFrame, how: str = "inner", bin_size
         ls["_bin"] == r_wide["_bin"],
         ls["start"] < r_wide["r_end"],
         r_wide["r_start"] < ls["end"],
-    ]
+    ] + [ls[k] == r_wide[f"r_{k}"] for k in keys]
     part_short = ls.join(r_wide, cond, how).drop("_bin")
 
     # Long left rows: split per bin, keep the pair only in the bin of the larger start.
@@ -82,21 +85,21 @@ def overlap_join(left: DataFrame, right: DataFrame, how: str = "inner", bin_size
         ll["start"] < r_tight["r_end"],
         r_tight["r_start"] < ll["end"],
         ll["_bin"] == F.floor(F.greatest(ll["start"], r_tight["r_start"]) / bin_size),
-    ]
+    ] + [ll[k] == r_tight[f"r_{k}"] for k in keys]
     part_long = ll.join(r_tight, cond_l, how).drop("_bin")
     if how == "left_semi":
         part_long = part_long.dropDuplicates(["_semi_row"]).drop("_semi_row")
     return part_short.unionByName(part_long)
 
 
-def _overlap_anti(left: DataFrame, right: DataFrame, bin_size: int) -> DataFrame:
+def _overlap_anti(left: DataFrame, right: DataFrame, bin_size: int, keys: tuple[str, ...] = ()) -> DataFrame:
     """Left rows overlapping no right row, repeats kept (empty ranges overlap nothing).
 
     The multiset difference of the left rows and their semi-join keeps each
     non-overlapping occurrence and needs no row identifiers, which would not
     be stable across re-evaluation of a shuffled input.
     """
-    return left.exceptAll(overlap_join(left, right, "left_semi", bin_size))
+    return left.exceptAll(overlap_join(left, right, "left_semi", bin_size, keys))
 
 
 def overlap_length(a_start, a_end, b_start, b_end):
