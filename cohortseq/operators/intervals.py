@@ -31,7 +31,10 @@ def merge_intervals(intervals: DataFrame, group_cols=("interval_set", "chrom"))
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(prev_end.isNull() | (F.col("start") > prev_end), 1).otherwise(0)
     marked = intervals.select(*g, "start", "end").withColumn("_new", new)
-    grouped = marked.withColumn("_gid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # Among tied (start, end) rows only the first can open a range; ordering it
+    # first keeps the running count independent of how ties are sorted.
+    w2 = Window.partitionBy(*g).orderBy("start", "end", F.desc("_new"))
+    grouped = marked.withColumn("_gid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     return grouped.groupBy(*g, "_gid").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("n_merged")
     ).drop("_gid")

@@ -7,6 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortseq.operators import alignments as A
 from cohortseq.sources.tables import Tables
 
+# Reference SQL for genome_composition: per contig of the dictionary, tile
+# lengths, tiling continuity, N and soft-masked bases and the GC share.
+GENOME_COMPOSITION_SQL = """
+WITH t AS (
+    SELECT chrom, start, "end", seq,
+           lag("end") OVER (PARTITION BY chrom ORDER BY start) AS prev_end,
+           row_number() OVER (PARTITION BY chrom ORDER BY start) AS rn
+    FROM genome
+),
+per AS (
+    SELECT chrom,
+           sum("end" - start) AS length_tiles,
+           bool_and(CASE WHEN rn = 1 THEN start = 0 ELSE start = prev_end END AND length(seq) = "end" - start) AS joined,
+           max("end") AS last_end,
+           sum(length(seq) - length(regexp_replace(seq, '[Nn]', '', 'g'))) AS n_bases_n,
+           sum(length(seq) - length(regexp_replace(seq, '[acgt]', '', 'g'))) AS masked,
+           sum(length(seq) - length(regexp_replace(seq, '[GCgc]', '', 'g'))) AS gc,
+           sum(length(regexp_replace(seq, '[Nn]', '', 'g'))) AS called
+    FROM t
+    GROUP BY chrom
+)
+SELECT c.chrom,
+       coalesce(p.length_tiles, 0) AS length_tiles,
+       coalesce(p.joined AND p.last_end = c.length, false) AS tiles_ok,
+       coalesce(p.n_bases_n, 0) AS n_bases_n,
+       coalesce(p.masked, 0) AS masked,
+       CASE WHEN p.called > 0 THEN p.gc * 100.0 / p.called END AS gc_pct
+FROM contigs c LEFT JOIN per p USING (chrom)
+"""
+
 
 def scan_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records with 0-based spans and decoded flag fields."""

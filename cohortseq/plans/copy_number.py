@@ -9,6 +9,30 @@ from cohortseq.operators import copy_number as CN
 from cohortseq.operators.manifest import sample_intake
 from cohortseq.sources.tables import Tables
 
+# Reference SQL for bin_read_counts: 1 Mb bins of chr1..chr22 and chrX for every
+# sample with alignments; counted records have mapq >= 20 and none of flag bits
+# 0x4, 0x100, 0x200, 0x400, 0x800 (3844).
+BIN_READ_COUNTS_SQL = """
+WITH counted AS (
+    SELECT 'chr' || i AS chrom FROM range(1, 23) t(i) UNION ALL SELECT 'chrX'
+),
+samples AS (SELECT DISTINCT sample_id FROM alignments),
+bins AS (
+    SELECT c.chrom, k * 1000000 AS start, least((k + 1) * 1000000, c.length) AS "end"
+    FROM contigs c, range(0, CAST(ceil(c.length / 1000000.0) AS BIGINT)) r(k)
+    WHERE c.chrom IN (SELECT chrom FROM counted) AND c.length > 0
+),
+counts AS (
+    SELECT sample_id, chrom, CAST(floor((pos - 1) / 1000000) AS BIGINT) * 1000000 AS start, count(*) AS n
+    FROM alignments
+    WHERE mapq >= 20 AND (flag & 3844) = 0 AND chrom IN (SELECT chrom FROM counted)
+    GROUP BY ALL
+)
+SELECT s.sample_id, b.chrom, b.start, b."end", coalesce(n, 0) AS n_reads
+FROM samples s CROSS JOIN bins b
+LEFT JOIN counts c ON c.sample_id = s.sample_id AND c.chrom = b.chrom AND c.start = b.start
+"""
+
 
 def bin_read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads per 1 Mb bin per sample."""

@@ -8,6 +8,50 @@ from cohortseq.operators import coverage as C
 from cohortseq.operators.intervals import merge_intervals as _merge
 from cohortseq.sources.tables import Tables
 
+# Reference SQL for merge_intervals: a new island starts where a range begins
+# after every earlier range of its set and contig has ended.
+MERGE_INTERVALS_SQL = """
+WITH ordered AS (
+    SELECT interval_set, chrom, start, "end",
+           max("end") OVER (PARTITION BY interval_set, chrom ORDER BY start, "end"
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+    FROM intervals
+),
+flagged AS (
+    SELECT *, CASE WHEN reach IS NULL OR start > reach THEN 1 ELSE 0 END AS opens FROM ordered
+),
+islands AS (
+    SELECT *, sum(opens) OVER (PARTITION BY interval_set, chrom ORDER BY start, "end", opens DESC
+                               ROWS UNBOUNDED PRECEDING) AS island
+    FROM flagged
+)
+SELECT interval_set, chrom, min(start) AS start, max("end") AS "end", count(*) AS n_merged
+FROM islands
+GROUP BY interval_set, chrom, island
+"""
+
+# Reference SQL for depth_by_chrom: covered bases per contig from whole
+# reference spans (M, D, N, = and X lengths) clipped to the contig, over its length.
+DEPTH_BY_CHROM_SQL = r"""
+WITH spans AS (
+    SELECT sample_id, chrom, pos - 1 AS start,
+           pos - 1 + list_sum(list_transform(regexp_extract_all(cigar, '(\d+)[MDN=X]', 1), lambda x: CAST(x AS BIGINT))) AS "end"
+    FROM alignments
+    WHERE (flag & 1796) = 0 AND cigar IS NOT NULL
+),
+clipped AS (
+    SELECT s.sample_id, s.chrom, greatest(s.start, 0) AS start, least(s."end", c.length) AS "end"
+    FROM spans s JOIN contigs c USING (chrom)
+),
+samples AS (SELECT DISTINCT sample_id FROM clipped WHERE "end" > start),
+covered AS (
+    SELECT sample_id, chrom, sum("end" - start) AS bases FROM clipped WHERE "end" > start GROUP BY ALL
+)
+SELECT s.sample_id, c.chrom, coalesce(v.bases, 0) * 1.0 / c.length AS mean_depth
+FROM samples s CROSS JOIN contigs c
+LEFT JOIN covered v ON v.sample_id = s.sample_id AND v.chrom = c.chrom
+"""
+
 
 def depth_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of constant depth over every contig, per sample."""

@@ -9,6 +9,27 @@ from cohortseq.operators import reads as R
 from cohortseq.sources.fastq import write_paired_fastq
 from cohortseq.sources.tables import Tables
 
+# Reference SQL for read_stats: totals per sample and mate; rates are ratios of
+# totals.  Quality characters '!'..'4' are below Q20 and '!'..'>' below Q30.
+READ_STATS_SQL = r"""
+SELECT sample_id, mate,
+       count(*) AS n_reads,
+       sum(length(seq)) AS n_bases,
+       CAST(min(length(seq)) AS INTEGER) AS min_len,
+       avg(length(seq)) AS mean_len,
+       CAST(max(length(seq)) AS INTEGER) AS max_len,
+       CASE WHEN sum(length(regexp_replace(seq, '[Nn]', '', 'g'))) > 0
+            THEN sum(length(seq) - length(regexp_replace(seq, '[GCgc]', '', 'g'))) * 100.0
+                 / sum(length(regexp_replace(seq, '[Nn]', '', 'g')))
+            ELSE 0.0 END AS gc_pct,
+       CASE WHEN sum(length(seq)) > 0
+            THEN sum(length(regexp_replace(qual, '[!-4]', '', 'g'))) * 1.0 / sum(length(seq)) ELSE 0.0 END AS q20_rate,
+       CASE WHEN sum(length(seq)) > 0
+            THEN sum(length(regexp_replace(qual, '[!->]', '', 'g'))) * 1.0 / sum(length(seq)) ELSE 0.0 END AS q30_rate
+FROM reads
+GROUP BY sample_id, mate
+"""
+
 
 def _reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).reads
