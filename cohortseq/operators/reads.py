@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortseq.functions.bases import gc_count, n_count, quality_at_least, quality_below, quality_sum, reverse_complement
+from cohortseq.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 
 KEY = ("sample_id", "mate")
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -273,7 +274,7 @@ def trim_adapters(pairs: DataFrame, adapters: DataFrame | None = None, seed: int
     out = pairs.withColumn("insert_size", insert)
     if adapters is not None:
         ad = adapters.select("sample_id", F.substring("adapter", 1, adapter_prefix).alias("_ad"))
-        out = out.join(F.broadcast(ad), "sample_id", "left")
+        out = out.join(broadcast_if_small(ad, MAX_BROADCAST_ROWS), "sample_id", "left")
     else:
         out = out.withColumn("_ad", F.lit(None).cast("string"))
     cols = {}
@@ -336,7 +337,7 @@ def detect_adapters(reads: DataFrame, k: int = 12, extend: int = 20, min_share:
     best = counts.groupBy("sample_id").agg(F.max(F.struct("n", F.col("kmer"))).alias("b")).select(
         "sample_id", F.col("b.kmer").alias("kmer"), F.col("b.n").alias("kmer_reads")
     )
-    carrying = m1.join(F.broadcast(best), "sample_id").filter(F.instr("seq", F.col("kmer")) > 0)
+    carrying = m1.join(broadcast_if_small(best, MAX_BROADCAST_ROWS), "sample_id").filter(F.instr("seq", F.col("kmer")) > 0)
     after = carrying.select(
         "sample_id", F.posexplode(F.split(F.expr(f"substring(seq, instr(seq, kmer) + {k}, {extend})"), "")).alias("off", "b")
     ).filter(F.col("b") != "")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortseq.operators import copy_number as CN
 from cohortseq.operators.manifest import sample_intake
 from cohortseq.sources.tables import Tables
+from cohortseq.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 
 # Reference SQL for bin_read_counts: 1 Mb bins of chr1..chr22 and chrX for every
 # sample with alignments; counted records have mapq >= 20 and none of flag bits
@@ -92,5 +93,5 @@ def copy_number_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tumor fraction of every manifest sample that has an alignment file and aligned records."""
     t = Tables(spark, data_dir)
     with_files = sample_intake(t.sample_sheet, t.file_listing).filter(F.col("alignment").isNotNull()).select("sample_id")
-    alignments = t.alignments.join(F.broadcast(with_files), "sample_id", "left_semi")
+    alignments = t.alignments.join(broadcast_if_small(with_files, MAX_BROADCAST_ROWS), "sample_id", "left_semi")
     return CN.tumor_fraction(CN.fit_parameters(_fits(t, alignments)))
