@@ -37,6 +37,23 @@ SELECT c.chrom,
 FROM contigs c LEFT JOIN per p USING (chrom)
 """
 
+# Reference SQL for alignment_yield: primary, not QC-fail records with bases;
+# aligned bases are the M, = and X lengths of mapped records.
+ALIGNMENT_YIELD_SQL = r"""
+SELECT sample_id,
+       count(*) AS n_reads,
+       sum(length(seq)) AS n_bases,
+       sum(length(regexp_replace(qual, '[!-4]', '', 'g'))) AS q20_bases,
+       sum(length(regexp_replace(qual, '[!->]', '', 'g'))) AS q30_bases,
+       count_if((flag & 4) = 0) AS aligned_reads,
+       coalesce(sum(CASE WHEN (flag & 4) = 0 THEN
+           list_sum(list_transform(regexp_extract_all(cigar, '(\d+)[M=X]', 1), lambda x: CAST(x AS BIGINT))) END), 0)
+           AS aligned_bases
+FROM alignments
+WHERE (flag & 2816) = 0 AND seq IS NOT NULL
+GROUP BY sample_id
+"""
+
 
 def scan_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records with 0-based spans and decoded flag fields."""

@@ -30,6 +30,32 @@ FROM reads
 GROUP BY sample_id, mate
 """
 
+# Reference SQL for duplication_levels: copies of each exact sequence, then
+# sequences per copy count.
+DUPLICATION_LEVELS_SQL = """
+WITH per_seq AS (SELECT sample_id, mate, seq, count(*) AS copies FROM reads GROUP BY sample_id, mate, seq)
+SELECT sample_id, mate, copies, count(*) AS n_sequences, copies * count(*) AS n_reads
+FROM per_seq
+GROUP BY sample_id, mate, copies
+"""
+
+# Reference SQL for base_content_by_cycle: one row per base position, then the
+# share of each letter (either case) among the cycle's bases.
+BASE_CONTENT_BY_CYCLE_SQL = """
+WITH bases AS (
+    SELECT sample_id, mate, CAST(i AS INTEGER) AS cycle, upper(substr(seq, CAST(i AS INTEGER), 1)) AS b
+    FROM reads, range(1, length(seq) + 1) r(i)
+)
+SELECT sample_id, mate, cycle, count(*) AS n_bases,
+       100.0 * count_if(b = 'A') / count(*) AS pct_a,
+       100.0 * count_if(b = 'C') / count(*) AS pct_c,
+       100.0 * count_if(b = 'G') / count(*) AS pct_g,
+       100.0 * count_if(b = 'T') / count(*) AS pct_t,
+       100.0 * count_if(b = 'N') / count(*) AS pct_n
+FROM bases
+GROUP BY sample_id, mate, cycle
+"""
+
 
 def _reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).reads
