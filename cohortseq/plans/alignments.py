@@ -54,6 +54,52 @@ WHERE (flag & 2816) = 0 AND seq IS NOT NULL
 GROUP BY sample_id
 """
 
+# Reference SQL for flag_stats: flag classes per sample, split by the QC-fail
+# bit, with both halves present for every sample.
+FLAG_STATS_SQL = """
+WITH halves AS (
+    SELECT DISTINCT sample_id, q.qc_fail FROM alignments, (VALUES (false), (true)) q(qc_fail)
+),
+classed AS (
+    SELECT sample_id, (flag & 512) <> 0 AS qc_fail, flag, chrom, mate_chrom,
+           (flag & 2304) = 0 AS prim
+    FROM alignments
+),
+counted AS (
+    SELECT sample_id, qc_fail,
+           count(*) AS total,
+           count_if(prim) AS n_primary,
+           count_if((flag & 256) <> 0) AS secondary,
+           count_if((flag & 2048) <> 0) AS supplementary,
+           count_if((flag & 1024) <> 0) AS duplicates,
+           count_if((flag & 4) = 0) AS mapped,
+           count_if(prim AND (flag & 1) <> 0) AS paired,
+           count_if(prim AND (flag & 1) <> 0 AND (flag & 2) <> 0 AND (flag & 4) = 0) AS proper,
+           count_if(prim AND (flag & 1) <> 0 AND (flag & 4) = 0 AND (flag & 8) <> 0) AS singletons,
+           count_if(prim AND (flag & 1) <> 0 AND (flag & 4) = 0 AND (flag & 8) = 0
+                    AND mate_chrom <> '=' AND mate_chrom <> chrom) AS mate_other_contig
+    FROM classed
+    GROUP BY sample_id, qc_fail
+)
+SELECT h.sample_id, h.qc_fail,
+       coalesce(total, 0) AS total, coalesce(n_primary, 0) AS n_primary, coalesce(secondary, 0) AS secondary,
+       coalesce(supplementary, 0) AS supplementary, coalesce(duplicates, 0) AS duplicates,
+       coalesce(mapped, 0) AS mapped, coalesce(paired, 0) AS paired, coalesce(proper, 0) AS proper,
+       coalesce(singletons, 0) AS singletons, coalesce(mate_other_contig, 0) AS mate_other_contig
+FROM halves h LEFT JOIN counted c ON c.sample_id = h.sample_id AND c.qc_fail = h.qc_fail
+"""
+
+# Reference SQL for insert_size_metrics: one template length per properly
+# placed pair, read through its first mate.
+INSERT_SIZE_METRICS_SQL = """
+SELECT sample_id, count(*) AS n_pairs, median(abs(tlen)) AS median_insert, avg(abs(tlen)) AS mean_insert,
+       stddev_samp(abs(tlen)) AS sd_insert, min(abs(tlen)) AS min_insert, max(abs(tlen)) AS max_insert
+FROM alignments
+WHERE (flag & 1) <> 0 AND (flag & 64) <> 0 AND (flag & 3852) = 0
+  AND (mate_chrom = '=' OR mate_chrom = chrom) AND tlen <> 0
+GROUP BY sample_id
+"""
+
 
 def scan_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records with 0-based spans and decoded flag fields."""
