@@ -100,6 +100,31 @@ WHERE (flag & 1) <> 0 AND (flag & 64) <> 0 AND (flag & 3852) = 0
 GROUP BY sample_id
 """
 
+# Reference SQL for restrict_to_intervals: mapped records whose reference span
+# shares a base with an exome target, each kept once.
+RESTRICT_TO_INTERVALS_SQL = r"""
+WITH recs AS (
+    SELECT *, pos - 1 AS s,
+           pos - 1 + list_sum(list_transform(regexp_extract_all(cigar, '(\d+)[MDN=X]', 1), lambda x: CAST(x AS BIGINT))) AS e
+    FROM alignments
+    WHERE cigar IS NOT NULL AND (flag & 4) = 0
+)
+SELECT sample_id, read_name, flag, chrom, pos, cigar
+FROM recs r
+WHERE EXISTS (
+    SELECT 1 FROM intervals t
+    WHERE t.interval_set = 'exome_targets' AND t.chrom = r.chrom AND t.start < r.e AND r.s < t."end"
+)
+"""
+
+# Reference SQL for mask_known_sites: every position covered by a site's
+# reference allele, with the number of distinct sources masking it.
+MASK_KNOWN_SITES_SQL = """
+SELECT chrom, pos + i AS pos, CAST(count(DISTINCT source) AS INTEGER) AS n_sources
+FROM known_sites, range(0, length(ref)) r(i)
+GROUP BY chrom, pos + i
+"""
+
 
 def scan_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records with 0-based spans and decoded flag fields."""

@@ -52,6 +52,60 @@ FROM samples s CROSS JOIN contigs c
 LEFT JOIN covered v ON v.sample_id = s.sample_id AND v.chrom = c.chrom
 """
 
+# Per-base depth written out base by base, shared by the coverage reference SQL
+# below (fine for small test tables only; the jobs themselves never expand bases).
+_BASE_DEPTH_SQL = r"""
+spans AS (
+    SELECT a.sample_id, a.chrom, greatest(a.pos - 1, 0) AS start,
+           CAST(least(a.pos - 1 + list_sum(list_transform(regexp_extract_all(a.cigar, '(\d+)[MDN=X]', 1),
+                                                          lambda x: CAST(x AS BIGINT))), c.length) AS BIGINT) AS "end"
+    FROM alignments a JOIN contigs c USING (chrom)
+    WHERE (a.flag & 1796) = 0 AND a.cigar IS NOT NULL
+),
+samples AS (SELECT DISTINCT sample_id FROM spans WHERE "end" > start),
+depth AS (
+    SELECT sample_id, chrom, p, count(*) AS d FROM spans, range(start, "end") r(p) WHERE "end" > start GROUP BY ALL
+)
+"""
+
+# Reference SQL for depth_by_target: covered bases inside each distinct exome
+# target over its length, for exome samples, uncovered targets as zero.
+DEPTH_BY_TARGET_SQL = "WITH " + _BASE_DEPTH_SQL + """,
+targets AS (SELECT DISTINCT chrom, start, "end" FROM intervals WHERE interval_set = 'exome_targets'),
+wes AS (SELECT sample_id FROM samples WHERE sample_id LIKE '%WES%' AND sample_id NOT LIKE '%WGS%'),
+inside AS (
+    SELECT d.sample_id, t.chrom, t.start, t."end", sum(d.d) AS bases
+    FROM depth d JOIN targets t ON d.chrom = t.chrom AND d.p >= t.start AND d.p < t."end"
+    GROUP BY ALL
+)
+SELECT w.sample_id, t.chrom, t.start, t."end", coalesce(i.bases, 0) * 1.0 / (t."end" - t.start) AS mean_depth
+FROM wes w CROSS JOIN targets t
+LEFT JOIN inside i ON i.sample_id = w.sample_id AND i.chrom = t.chrom AND i.start = t.start AND i."end" = t."end"
+"""
+
+# Reference SQL for depth_distribution: share of the assay region's bases at
+# or above each depth (all contig bases for genomes, merged targets for exomes).
+DEPTH_DISTRIBUTION_SQL = "WITH " + _BASE_DEPTH_SQL + """,
+target_bases AS (
+    SELECT DISTINCT chrom, p FROM intervals, range(start, "end") r(p) WHERE interval_set = 'exome_targets'
+),
+region AS (
+    SELECT s.sample_id, c.chrom, r.p FROM samples s, contigs c, range(0, c.length) r(p) WHERE s.sample_id LIKE '%WGS%'
+    UNION ALL
+    SELECT s.sample_id, t.chrom, t.p FROM samples s, target_bases t
+    WHERE s.sample_id NOT LIKE '%WGS%' AND s.sample_id LIKE '%WES%'
+),
+region_depth AS (
+    SELECT r.sample_id, coalesce(d.d, 0) AS d
+    FROM region r LEFT JOIN depth d ON d.sample_id = r.sample_id AND d.chrom = r.chrom AND d.p = r.p
+),
+sizes AS (SELECT sample_id, count(*) AS n, max(d) AS top FROM region_depth GROUP BY sample_id),
+levels AS (SELECT sample_id, CAST(k AS INTEGER) AS depth FROM sizes, range(0, top + 1) r(k))
+SELECT l.sample_id, l.depth,
+       (SELECT count(*) FROM region_depth x WHERE x.sample_id = l.sample_id AND x.d >= l.depth) * 1.0 / s.n AS share
+FROM levels l JOIN sizes s USING (sample_id)
+"""
+
 
 def depth_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of constant depth over every contig, per sample."""

@@ -56,6 +56,52 @@ FROM bases
 GROUP BY sample_id, mate, cycle
 """
 
+# Reference SQL for quality_by_cycle: a quality histogram per cycle; percentile
+# p is the smallest quality whose cumulative count reaches p of the bases.
+QUALITY_BY_CYCLE_SQL = """
+WITH bases AS (
+    SELECT sample_id, mate, CAST(i AS INTEGER) AS cycle, ascii(substr(qual, CAST(i AS INTEGER), 1)) - 33 AS q
+    FROM reads, range(1, length(qual) + 1) r(i)
+),
+hist AS (SELECT sample_id, mate, cycle, q, count(*) AS n FROM bases GROUP BY ALL),
+cum AS (
+    SELECT *, sum(n) OVER (PARTITION BY sample_id, mate, cycle ORDER BY q) AS c,
+              sum(n) OVER (PARTITION BY sample_id, mate, cycle) AS tot
+    FROM hist
+)
+SELECT sample_id, mate, cycle, CAST(max(tot) AS BIGINT) AS n_bases, sum(q * n) * 1.0 / max(tot) AS mean_q,
+       CAST(min(q) FILTER (WHERE c * 100 >= tot * 10) AS INTEGER) AS p10,
+       CAST(min(q) FILTER (WHERE c * 100 >= tot * 25) AS INTEGER) AS p25,
+       CAST(min(q) FILTER (WHERE c * 100 >= tot * 50) AS INTEGER) AS p50,
+       CAST(min(q) FILTER (WHERE c * 100 >= tot * 75) AS INTEGER) AS p75,
+       CAST(min(q) FILTER (WHERE c * 100 >= tot * 90) AS INTEGER) AS p90
+FROM cum
+GROUP BY sample_id, mate, cycle
+"""
+
+# Reference SQL for overrepresented_sequences: whole sequences above 0.1% of
+# the rows of their sample and mate, ranked by count then sequence bytes.
+OVERREPRESENTED_SEQUENCES_SQL = """
+WITH per AS (
+    SELECT sample_id, mate, seq, count(*) AS n,
+           sum(count(*)) OVER (PARTITION BY sample_id, mate) AS total
+    FROM reads GROUP BY sample_id, mate, seq
+)
+SELECT sample_id, mate, seq, n, n * 100.0 / total AS pct,
+       CAST(row_number() OVER (PARTITION BY sample_id, mate ORDER BY n DESC, seq) AS INTEGER) AS seq_rank
+FROM per
+WHERE n * 1000 > total
+"""
+
+# Reference SQL for trim_poly_g: a trailing run of ten or more upper-case G is
+# cut from the bases, and as many characters from the qualities.
+TRIM_POLY_G_SQL = """
+WITH t AS (SELECT *, length(regexp_extract(seq, '(G{10,})$', 1)) AS cut FROM reads)
+SELECT sample_id, mate, read_name, substr(seq, 1, length(seq) - cut) AS seq,
+       substr(qual, 1, greatest(length(qual) - cut, 0)) AS qual, CAST(cut AS INTEGER) AS trimmed
+FROM t
+"""
+
 
 def _reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).reads
