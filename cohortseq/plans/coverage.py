@@ -106,6 +106,39 @@ SELECT l.sample_id, l.depth,
 FROM levels l JOIN sizes s USING (sample_id)
 """
 
+# Reference SQL for depth_by_window: covered bases per 1,000-base window of
+# every contig for genome samples, over the window's length.
+DEPTH_BY_WINDOW_SQL = "WITH " + _BASE_DEPTH_SQL + """,
+windows AS (
+    SELECT c.chrom, k * 1000 AS start, least((k + 1) * 1000, c.length) AS "end"
+    FROM contigs c, range(0, CAST(ceil(c.length / 1000.0) AS BIGINT)) r(k)
+),
+wgs AS (SELECT sample_id FROM samples WHERE sample_id LIKE '%WGS%'),
+inside AS (
+    SELECT sample_id, chrom, CAST(floor(p / 1000) AS BIGINT) * 1000 AS start, sum(d) AS bases FROM depth GROUP BY ALL
+)
+SELECT w.sample_id, x.chrom, x.start, x."end", coalesce(i.bases, 0) * 1.0 / (x."end" - x.start) AS mean_depth
+FROM wgs w CROSS JOIN windows x
+LEFT JOIN inside i ON i.sample_id = w.sample_id AND i.chrom = x.chrom AND i.start = x.start
+"""
+
+# Reference SQL for depth_runs: per-base depth over every contig base, then
+# maximal runs of equal depth (gaps and islands).
+DEPTH_RUNS_SQL = "WITH " + _BASE_DEPTH_SQL + """,
+all_bases AS (
+    SELECT s.sample_id, c.chrom, r.p, coalesce(d.d, 0) AS d
+    FROM samples s CROSS JOIN contigs c, range(0, c.length) r(p)
+    LEFT JOIN depth d ON d.sample_id = s.sample_id AND d.chrom = c.chrom AND d.p = r.p
+),
+marked AS (
+    SELECT *, CASE WHEN lag(d) OVER (PARTITION BY sample_id, chrom ORDER BY p) = d THEN 0 ELSE 1 END AS opens
+    FROM all_bases
+),
+runs AS (SELECT *, sum(opens) OVER (PARTITION BY sample_id, chrom ORDER BY p) AS run FROM marked)
+SELECT sample_id, chrom, min(p) AS start, max(p) + 1 AS "end", CAST(min(d) AS INTEGER) AS depth
+FROM runs GROUP BY sample_id, chrom, run
+"""
+
 
 def depth_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of constant depth over every contig, per sample."""

@@ -102,6 +102,47 @@ SELECT sample_id, mate, read_name, substr(seq, 1, length(seq) - cut) AS seq,
 FROM t
 """
 
+# Reference SQL for read_histograms: per-read mean quality (floored), GC
+# percent (floored, N in the length) and length, counted per value.
+READ_HISTOGRAMS_SQL = """
+WITH per_read AS (
+    SELECT sample_id, mate,
+           CAST(floor(list_sum(list_transform(split(qual, ''), lambda c: ascii(c) - 33)) * 1.0 / length(qual)) AS INTEGER) AS mean_quality,
+           CAST(floor(100.0 * (length(seq) - length(regexp_replace(seq, '[GCgc]', '', 'g'))) / length(seq)) AS INTEGER) AS gc_pct,
+           CAST(length(seq) AS INTEGER) AS len
+    FROM reads
+),
+measures AS (
+    SELECT sample_id, mate, 'mean_quality' AS measure, mean_quality AS value FROM per_read
+    UNION ALL SELECT sample_id, mate, 'gc_pct', gc_pct FROM per_read
+    UNION ALL SELECT sample_id, mate, 'length', len FROM per_read
+)
+SELECT sample_id, mate, measure, value, count(*) AS n_reads FROM measures GROUP BY ALL
+"""
+
+# Reference SQL for pair_mates: distinct rows keyed by read name (comment and
+# /1, /2 suffix removed), each mate filled only when it has one distinct record.
+PAIR_MATES_SQL = r"""
+WITH keyed AS (
+    SELECT DISTINCT sample_id, source_file, mate, read_name, seq, qual,
+           regexp_replace(split_part(read_name, ' ', 1), '/[12]$', '') AS read_key
+    FROM reads
+),
+per AS (
+    SELECT sample_id, read_key,
+           count_if(mate = 1) AS c1, count_if(mate = 2) AS c2,
+           max(CASE WHEN mate = 1 THEN seq END) AS s1, max(CASE WHEN mate = 1 THEN qual END) AS q1,
+           max(CASE WHEN mate = 2 THEN seq END) AS s2, max(CASE WHEN mate = 2 THEN qual END) AS q2
+    FROM keyed GROUP BY sample_id, read_key
+)
+SELECT sample_id, read_key,
+       CASE WHEN c1 = 1 THEN s1 END AS r1_seq, CASE WHEN c1 = 1 THEN q1 END AS r1_qual,
+       CASE WHEN c2 = 1 THEN s2 END AS r2_seq, CASE WHEN c2 = 1 THEN q2 END AS r2_qual,
+       CASE WHEN c1 = 1 AND c2 = 1 THEN 'paired' WHEN c1 >= 2 OR c2 >= 2 THEN 'conflict'
+            WHEN c1 = 1 THEN 'orphan_r1' ELSE 'orphan_r2' END AS status
+FROM per
+"""
+
 
 def _reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).reads
