@@ -193,6 +193,20 @@ def validate_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.validate_reads(_reads(spark, data_dir))
 
 
+def write_validated_reads(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write valid records as a typed read table and invalid ones, with file and reason, to quarantine.
+
+    Writes ``<out_dir>/reads`` (partitioned by sample) and ``<out_dir>/quarantine``;
+    returns the per-file checks.
+    """
+    valid, quarantined = R.split_valid_reads(_reads(spark, data_dir))
+    valid.write.mode("overwrite").partitionBy("sample_id").parquet(f"{out_dir}/reads")
+    quarantined.select("sample_id", "source_file", "mate", "read_name", "reason").write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine"
+    )
+    return R.validate_reads(_reads(spark, data_dir))
+
+
 def approx_sequence_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap distinct-sequence estimate per sample and mate."""
     return R.approx_sequence_diversity(_reads(spark, data_dir))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortseq.operators.sizing import broadcast_if_small
+
 
 def fastq_record(name: Column, seq: Column, qual: Column) -> Column:
     """The four FASTQ lines of one record, joined by newlines."""
@@ -43,21 +45,30 @@ def write_paired_fastq(pairs: DataFrame, out_dir: str, partitions: int | None =
     )
 
 
-def read_fastq_text(spark, path: str) -> DataFrame:
+def read_fastq_text(spark, path: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Records of FASTQ text files as ``(file, record_index, name, seq, qual)``.
 
-    Lines are numbered within each file; a quality line may begin with '@',
-    so records are taken four lines at a time by position, never by content.
+    A quality line may begin with '@', so records are taken four lines at a
+    time by position, never by content.  Lines are numbered without ordering
+    a whole file in one task: within a file split, ids from
+    ``monotonically_increasing_id`` are consecutive, so a line's number is the
+    count of lines in earlier splits of its file (a small per-split table,
+    ordered by the split's start offset) plus its place in its own split.
     """
-    lines = spark.read.text(path).select(F.input_file_name().alias("file"), "value")
-    lines = lines.withColumn("ln", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("file").orderBy("ln")
-    numbered = lines.withColumn("i", F.row_number().over(w) - 1)
-    rec = numbered.groupBy("file", (F.col("i") / 4).cast("long").alias("record_index")).agg(
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("ln"),
+        "value",
+    )
+    splits = lines.groupBy("file", "block").agg(F.min("ln").alias("first_ln"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file", "block", "first_ln", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = lines.join(broadcast_if_small(offsets, max_broadcast_rows), ["file", "block"]).select(
+        "file", "value", (F.col("before") + F.col("ln") - F.col("first_ln")).alias("i")
+    )
+    return numbered.groupBy("file", (F.floor(F.col("i") / 4)).cast("long").alias("record_index")).agg(
         F.max(F.when(F.col("i") % 4 == 0, F.expr("substring(value, 2)"))).alias("name"),
         F.max(F.when(F.col("i") % 4 == 1, F.col("value"))).alias("seq"),
         F.max(F.when(F.col("i") % 4 == 3, F.col("value"))).alias("qual"),
     )
-    return rec
