@@ -332,8 +332,11 @@ def detect_adapters(reads: DataFrame, k: int = 12, extend: int = 20, min_share:
         F.explode(
             F.transform(F.sequence(F.lit(1), F.greatest(F.length("seq") - k + 1, F.lit(1))), lambda i: F.substring("seq", i, k))
         ).alias("kmer"),
-    ).filter((F.length("kmer") == k) & ~F.col("kmer").rlike(r"^(.{1,3})\1{2,}.{0,2}$") & ~F.col("kmer").contains("N"))
-    counts = kmers.groupBy("sample_id", "kmer").agg(F.count(F.lit(1)).alias("n"))
+    ).filter((F.length("kmer") == k) & ~F.col("kmer").contains("N"))
+    # The low-complexity test (a back-referencing regex) runs once per distinct k-mer, after counting.
+    counts = kmers.groupBy("sample_id", "kmer").agg(F.count(F.lit(1)).alias("n")).filter(
+        ~F.col("kmer").rlike(r"^(.{1,3})\1{2,}.{0,2}$")
+    )
     best = counts.groupBy("sample_id").agg(F.max(F.struct("n", F.col("kmer"))).alias("b")).select(
         "sample_id", F.col("b.kmer").alias("kmer"), F.col("b.n").alias("kmer_reads")
     )

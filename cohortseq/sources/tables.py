@@ -10,8 +10,17 @@ FIXED_TABLES = ("contigs", "genome", "intervals", "known_sites", "tracks")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, spread over the session's cores when it arrives in fewer splits.
+
+    A small table stored as one row group would otherwise run every step
+    before its first shuffle in a single task.  Inputs of cluster size arrive
+    in far more splits than there are cores and are left as they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 class Tables:
