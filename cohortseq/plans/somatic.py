@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortseq.operators import somatic as S
+from cohortseq.session import stored
 from cohortseq.sources.tables import Tables
 
 
@@ -30,7 +31,8 @@ def segment_allele_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contamination estimate and allele-fraction segment count of every case."""
     t = Tables(spark, data_dir)
-    pile = S.pileup_summaries(t.alignments, t.known_sites, t.intervals, t.case_sheet)
+    # The pileups feed both estimates, so they are written once and read back.
+    pile = stored(spark, S.pileup_summaries(t.alignments, t.known_sites, t.intervals, t.case_sheet), "pileups")
     cont = S.estimate_contamination(pile, t.case_sheet)
     segs = S.segment_allele_fraction(pile, t.case_sheet).groupBy("case_id").agg(F.count(F.lit(1)).alias("n_segments"))
     return cont.join(segs, "case_id", "left").fillna(0, ["n_segments"])
@@ -58,10 +60,12 @@ def flag_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flagged(t: Tables) -> DataFrame:
-    pile = S.pileup_summaries(t.alignments, t.known_sites, t.intervals, t.case_sheet)
-    cont = S.estimate_contamination(pile, t.case_sheet)
-    segs = S.segment_allele_fraction(pile, t.case_sheet)
-    calls = S.flag_artifacts(S.call_somatic(t.alignments, t.genome, t.case_sheet), t.genome)
+    """Calls with every tag.  Pileups (feeding two estimates) and the artifact-tagged calls are
+    each written once under the checkpoint folder, so the last join starts from stored tables."""
+    pile = stored(t.spark, S.pileup_summaries(t.alignments, t.known_sites, t.intervals, t.case_sheet), "pileups")
+    cont = stored(t.spark, S.estimate_contamination(pile, t.case_sheet), "contamination")
+    segs = stored(t.spark, S.segment_allele_fraction(pile, t.case_sheet), "af_segments")
+    calls = stored(t.spark, S.flag_artifacts(S.call_somatic(t.alignments, t.genome, t.case_sheet), t.genome), "tagged_calls")
     return S.flag_contamination(calls, cont, segs, t.known_sites).withColumn("filter", F.array_join("filters", ";"))
 
 

@@ -59,3 +59,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(spark: SparkSession, df, name: str):
+    """Write ``df`` once under the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used where one intermediate result feeds several branches: no branch
+    recomputes the steps before it, and a lost executor costs only the tasks
+    of one stage.
+    """
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
