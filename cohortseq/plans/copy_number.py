@@ -34,6 +34,27 @@ FROM samples s CROSS JOIN bins b
 LEFT JOIN counts c ON c.sample_id = s.sample_id AND c.chrom = b.chrom AND c.start = b.start
 """
 
+# Reference SQL for annotate_bins: each count bin with the build's GC and
+# mappability values at the same chrom and start.
+ANNOTATE_BINS_SQL = "WITH bin_counts AS (" + BIN_READ_COUNTS_SQL + """)
+SELECT b.sample_id, b.chrom, b.start, b."end", b.n_reads,
+       (SELECT max(value) FROM tracks t WHERE t.track = 'gc' AND t.chrom = b.chrom AND t.start = b.start) AS gc,
+       (SELECT max(value) FROM tracks t WHERE t.track = 'map' AND t.chrom = b.chrom AND t.start = b.start) AS mappability
+FROM bin_counts b
+"""
+
+# Reference SQL for mask_bins: autosomal annotated bins with both values,
+# mappability at least 0.9 and no base shared with a centromere.
+MASK_BINS_SQL = "WITH annotated AS (" + ANNOTATE_BINS_SQL + """)
+SELECT a.* FROM annotated a
+WHERE a.chrom IN (SELECT 'chr' || i FROM range(1, 23) t(i))
+  AND a.gc IS NOT NULL AND a.mappability IS NOT NULL AND a.mappability >= 0.9
+  AND NOT EXISTS (
+      SELECT 1 FROM intervals c
+      WHERE c.interval_set = 'centromeres' AND c.chrom = a.chrom AND c.start < a."end" AND a.start < c."end"
+  )
+"""
+
 
 def bin_read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads per 1 Mb bin per sample."""

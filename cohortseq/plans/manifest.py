@@ -9,6 +9,21 @@ from cohortseq.operators import manifest, qc
 from cohortseq.sources.qc_reports import entries_to_metrics, report_entries
 from cohortseq.sources.tables import Tables
 
+# Reference SQL for parse_sample_ids: distinct stripped IDs split on '_' into
+# the six named fields, the run date as YYYYMMDD and the nominal coverage.
+PARSE_SAMPLE_IDS_SQL = r"""
+WITH ids AS (
+    SELECT DISTINCT regexp_replace(sample_id, '^\s+|\s+$', '', 'g') AS sample_id FROM sample_sheet
+),
+parts AS (SELECT sample_id, string_split(sample_id, '_') AS p FROM ids WHERE sample_id <> '')
+SELECT sample_id,
+       CASE WHEN regexp_matches(p[1], '^[0-9]{8}$') THEN CAST(try_strptime(p[1], '%Y%m%d') AS DATE) END AS run_date,
+       p[2] AS library, p[3] AS platform, p[4] AS case_id, p[5] AS sample_type, p[6] AS event,
+       CASE WHEN regexp_matches(p[2], '[0-9]X$') THEN try_cast(regexp_extract(p[2], '([0-9]+)X$', 1) AS INTEGER) END AS coverage,
+       CAST(len(p) AS INTEGER) AS n_fields
+FROM parts
+"""
+
 
 def parse_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six fields and nominal coverage of each manifest sample ID."""

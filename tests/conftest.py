@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -40,6 +41,12 @@ def small_dirs(data_root) -> list[str]:
 def _norm(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
+        return v.date()
     if isinstance(v, float):
         return round(v, 6)
     if hasattr(v, "item"):
