@@ -55,6 +55,24 @@ WHERE a.chrom IN (SELECT 'chr' || i FROM range(1, 23) t(i))
   )
 """
 
+# Reference SQL for correct_bin_bias: counts over the median of their GC
+# stratum, then over the median of their mappability stratum, then log2 of the
+# ratio to the sample median; zero denominators give null.
+CORRECT_BIN_BIAS_SQL = "WITH masked AS (" + MASK_BINS_SQL + """),
+strata AS (SELECT *, floor(gc * 100) AS gs, floor(mappability * 50) AS ms FROM masked),
+step1 AS (
+    SELECT *, CASE WHEN med1 <> 0 THEN n_reads / med1 END AS r1
+    FROM (SELECT *, median(n_reads) OVER (PARTITION BY sample_id, gs) AS med1 FROM strata)
+),
+step2 AS (
+    SELECT *, CASE WHEN med2 <> 0 THEN r1 / med2 END AS r2
+    FROM (SELECT *, median(r1) OVER (PARTITION BY sample_id, ms) AS med2 FROM step1)
+),
+step3 AS (SELECT *, median(r2) OVER (PARTITION BY sample_id) AS med3 FROM step2)
+SELECT sample_id, chrom, start, "end", CASE WHEN med3 <> 0 AND r2 <> 0 THEN log2(r2 / med3) END AS log2_ratio
+FROM step3
+"""
+
 
 def bin_read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads per 1 Mb bin per sample."""
