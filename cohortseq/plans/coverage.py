@@ -83,6 +83,18 @@ FROM wes w CROSS JOIN targets t
 LEFT JOIN inside i ON i.sample_id = w.sample_id AND i.chrom = t.chrom AND i.start = t.start AND i."end" = t."end"
 """
 
+# Reference SQL for target_coverage_summary: per exome sample, the
+# length-weighted mean target depth and the share of targets at 10x, 20x, 50x.
+TARGET_COVERAGE_SUMMARY_SQL = "WITH per_target AS (" + DEPTH_BY_TARGET_SQL + """)
+SELECT sample_id, count(*) AS n_targets,
+       sum(mean_depth * ("end" - start)) / sum("end" - start) AS mean_target_cov,
+       100.0 * count_if(mean_depth >= 10) / count(*) AS pct_10x,
+       100.0 * count_if(mean_depth >= 20) / count(*) AS pct_20x,
+       100.0 * count_if(mean_depth >= 50) / count(*) AS pct_50x,
+       count_if(mean_depth = 0) AS zero_targets
+FROM per_target GROUP BY sample_id
+"""
+
 # Reference SQL for depth_distribution: share of the assay region's bases at
 # or above each depth (all contig bases for genomes, merged targets for exomes).
 DEPTH_DISTRIBUTION_SQL = "WITH " + _BASE_DEPTH_SQL + """,
