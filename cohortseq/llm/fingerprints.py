@@ -22,17 +22,24 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     five words has one shingle of all of them, and an empty one an empty shingle, so
     every text has a fingerprint and equal texts have equal ones.  Null gives null.
     """
-    tokens, hashes, least, bins = (f"_{name}_{part}" for part in ("words", "hashes", "least", "bins"))
+    tokens, hashes, bins, held = (f"_{name}_{part}" for part in ("words", "hashes", "bins", "held"))
     df = df.withColumn(tokens, F.split(F.lower(text), r"\s+"))
-    shingles = F.transform(F.sequence(F.lit(1), F.size(tokens) - (WIDTH - 1)), lambda i: F.xxhash64(F.slice(tokens, i, WIDTH)))
-    df = df.withColumn(hashes, F.sort_array(F.when(F.size(tokens) < WIDTH, F.array(F.xxhash64(tokens))).otherwise(shingles)))
-    bin_of = lambda x: F.shiftright(x, SHIFT)
-    df = df.withColumn(least, F.filter(hashes, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(hashes, i - 1)))))
-    df = df.withColumn(bins, F.map_from_arrays(F.transform(least, bin_of), F.col(least)))
-    borrowed = lambda b: F.array_min(F.transform(least, lambda x: F.struct(F.xxhash64(b, bin_of(x)).alias("turn"), x.alias("value"))))["value"]
-    value = F.transform(F.sequence(F.lit(-BINS // 2), F.lit(BINS // 2 - 1)).cast("array<long>"), lambda b: F.coalesce(F.element_at(bins, b), borrowed(b)))
+    shingles = F.transform(F.sequence(F.lit(0), F.size(tokens) - WIDTH), lambda i: F.xxhash64(*(F.get(tokens, i + j) for j in range(WIDTH))))
+    shingles = F.when(F.size(tokens) < WIDTH, F.array(F.xxhash64(tokens))).otherwise(shingles)
+    # Sorted with the least possible value of each bin, a bin's least hash comes right after its mark; another mark means an empty bin.
+    marks = F.array(*(F.lit(b << SHIFT) for b in range(-BINS // 2, BINS // 2)))
+    is_mark = lambda x: x.bitwiseAND(F.lit((1 << SHIFT) - 1)) == 0
+    df = df.withColumn(hashes, F.sort_array(F.concat(shingles, marks)))
+    after = F.transform(hashes, lambda x, i: F.when(is_mark(x), F.coalesce(F.get(hashes, i + 1), x)))
+    df = df.withColumn(bins, F.filter(after, lambda x: x.isNotNull()))
+    df = df.withColumn(held, F.filter(bins, lambda x: ~is_mark(x)))
+    # The bin whose turn comes first lends its value; only the digit that is stored goes along with the turn.
+    turn = lambda b, x: F.xxhash64(b, F.shiftright(x, SHIFT)).bitwiseAND(F.lit(-16)).bitwiseOR(x.bitwiseAND(F.lit(15)))
+    borrowed = lambda b: F.array_min(F.transform(held, lambda x: turn(b, x)))
+    # Asking for the size first also keeps the optimiser from filtering anew for every empty bin.
+    value = F.when(F.size(held) == BINS, F.col(bins)).otherwise(F.transform(bins, lambda x, b: F.when(is_mark(x), borrowed(b)).otherwise(x)))
     digit = lambda v: F.substr(F.lit("0123456789abcdef"), (v.bitwiseAND(F.lit(15)) + 1).cast("int"), F.lit(1))
-    return df.withColumn(name, F.array_join(F.transform(value, digit), "")).drop(tokens, hashes, least, bins)
+    return df.withColumn(name, F.array_join(F.transform(value, digit), "")).drop(tokens, hashes, bins, held)
 
 
 def likeness(a: str, b: str) -> Column:
