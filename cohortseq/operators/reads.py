@@ -244,22 +244,25 @@ def _mismatches(a: Column, b: Column, n: Column) -> Column:
 def overlap_insert(r1: Column, r2: Column, seed: int = 20, max_mismatch: int = 5) -> Column:
     """Insert size from the overlap of the two mates, or null when they do not overlap.
 
-    The first ``seed`` bases of one mate are searched exactly in the other
-    mate's reverse complement; the full overlap then allows ``max_mismatch``
-    mismatches.  Short inserts (read-through) put mate 1's start inside the
-    reverse complement of mate 2; longer ones put the reverse complement's
-    start inside mate 1.
+    Every ``seed`` bases of mate 1 in turn are looked up in the other mate's reverse
+    complement, and the first place where the full overlap has at most
+    ``max_mismatch`` mismatches counts.  So errors hide an overlap only if they
+    touch each of its seeds.
     """
     rc2 = reverse_complement(r2)
     l1, l2 = F.length(r1), F.length(r2)
-    p = F.instr(rc2, F.substring(r1, 1, seed))
-    q = F.instr(r1, F.substring(rc2, 1, seed))
-    short_i = l2 - p + 1
-    long_i = q - 1 + l2
-    short_ok = (p > 0) & (_mismatches(r1, F.substring(rc2, p, l2), F.least(short_i, l1)) <= max_mismatch)
-    long_ok = (q > 0) & (_mismatches(F.substring(r1, q, l1), rc2, F.least(l1 - q + 1, l2)) <= max_mismatch)
-    ok_len = (l1 >= seed) & (l2 >= seed)
-    return F.when(ok_len & short_ok, short_i).when(ok_len & long_ok, long_i)
+
+    def agrees(p: Column) -> Column:
+        """Whether mate 1 fits with its first base at place ``p`` of the complement; places before 1 lie ahead of it."""
+        start1, start2 = F.greatest(F.lit(1), 2 - p), F.greatest(F.lit(1), p)
+        n = F.least(l1 - start1, l2 - start2) + 1
+        return (n >= seed) & (_mismatches(F.substring(r1, start1, l1), F.substring(rc2, start2, l2), n) <= max_mismatch)
+
+    starts = F.sequence(F.lit(1), F.greatest(l1 - seed + 1, F.lit(1)), F.lit(seed))
+    hits = F.transform(starts, lambda i: F.struct(F.instr(rc2, F.substring(r1, i, F.lit(seed))).alias("at"), i.alias("i")))
+    places = F.array_distinct(F.transform(F.filter(hits, lambda h: h["at"] > 0), lambda h: h["at"] - h["i"] + 1))
+    place = F.get(F.filter(places, agrees), 0)
+    return F.when((l1 >= seed) & (l2 >= seed), l2 - place + 1)
 
 
 def trim_adapters(pairs: DataFrame, adapters: DataFrame | None = None, seed: int = 20, max_mismatch: int = 5,
@@ -267,8 +270,9 @@ def trim_adapters(pairs: DataFrame, adapters: DataFrame | None = None, seed: int
     """Cut adapter read-through from both mates.
 
     First by mate overlap: an insert shorter than a mate means everything past
-    the insert is adapter.  Otherwise, when a sample's adapter is known, each
-    mate is cut at the first exact occurrence of the adapter's first bases.
+    the insert is adapter, and a longer one rules adapter out.  Only without an
+    overlap, and when a sample's adapter is known, each mate is cut at the first
+    exact occurrence of the adapter's first bases.
     """
     insert = overlap_insert(F.col("r1_seq"), F.col("r2_seq"), seed, max_mismatch)
     out = pairs.withColumn("insert_size", insert)
@@ -281,7 +285,7 @@ def trim_adapters(pairs: DataFrame, adapters: DataFrame | None = None, seed: int
     for m in ("r1", "r2"):
         seq, qual = F.col(f"{m}_seq"), F.col(f"{m}_qual")
         by_overlap = F.col("insert_size").isNotNull() & (F.col("insert_size") < F.length(seq))
-        hit = F.when(F.col("_ad").isNotNull(), F.instr(seq, F.col("_ad"))).otherwise(F.lit(0))
+        hit = F.when(F.col("_ad").isNotNull() & F.col("insert_size").isNull(), F.instr(seq, F.col("_ad"))).otherwise(F.lit(0))
         keep = F.when(by_overlap, F.col("insert_size")).when(hit > 0, hit - 1).otherwise(F.length(seq))
         cols[f"{m}_keep"] = keep
     out = out.withColumns(cols)
@@ -319,30 +323,24 @@ def filter_read_pairs(pairs: DataFrame, low_q: int = 15, max_low_share: float =
     return pairs.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
 
 
-def detect_adapters(reads: DataFrame, k: int = 12, extend: int = 20, min_share: float = 0.6) -> DataFrame:
-    """Each sample's adapter: the most frequent k-mer in mate 1, extended by consensus.
+def detect_adapters(reads: DataFrame, k: int = 12, extend: int = 20, min_share: float = 0.6, min_reads: int = 3) -> DataFrame:
+    """Each sample's adapter: what mate 1 reads past the end of its insert; null when nothing stands out there.
 
-    Low-complexity k-mers (a unit of one to three bases repeated) are ignored.  The winning k-mer
-    is extended base by base with the consensus of what follows it in the
-    reads that contain it, while one base holds at least ``min_share``.
+    The insert's end follows from the overlap of the mates, so only bases past it are
+    counted.  The first ``k`` of them have to agree in ``min_reads`` reads and in
+    half of all reads with such a tail.  They are extended base by base while one
+    base holds at least ``min_share``.
     """
-    m1 = reads.filter(F.col("mate") == 1).select("sample_id", F.upper("seq").alias("seq"))
-    kmers = m1.select(
-        "sample_id",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.greatest(F.length("seq") - k + 1, F.lit(1))), lambda i: F.substring("seq", i, k))
-        ).alias("kmer"),
-    ).filter((F.length("kmer") == k) & ~F.col("kmer").contains("N"))
-    # The low-complexity test (a back-referencing regex) runs once per distinct k-mer, after counting.
-    counts = kmers.groupBy("sample_id", "kmer").agg(F.count(F.lit(1)).alias("n")).filter(
-        ~F.col("kmer").rlike(r"^(.{1,3})\1{2,}.{0,2}$")
-    )
-    best = counts.groupBy("sample_id").agg(F.max(F.struct("n", F.col("kmer"))).alias("b")).select(
-        "sample_id", F.col("b.kmer").alias("kmer"), F.col("b.n").alias("kmer_reads")
-    )
-    carrying = m1.join(broadcast_if_small(best, MAX_BROADCAST_ROWS), "sample_id").filter(F.instr("seq", F.col("kmer")) > 0)
-    after = carrying.select(
-        "sample_id", F.posexplode(F.split(F.expr(f"substring(seq, instr(seq, kmer) + {k}, {extend})"), "")).alias("off", "b")
+    pairs = pair_mates(reads).filter(F.col("status") == "paired")
+    ends = pairs.select("sample_id", F.upper("r1_seq").alias("seq"), overlap_insert(F.upper("r1_seq"), F.upper("r2_seq")).alias("insert"))
+    tails = ends.filter(F.length("seq") - F.col("insert") >= k).select("sample_id", F.substring("seq", F.col("insert") + 1, F.lit(k + extend)).alias("tail"))
+    tails = tails.withColumn("kmer", F.substring("tail", 1, k)).filter(~F.col("kmer").contains("N") & ~F.col("kmer").rlike(r"^(.{1,3})\1{2,}.{0,2}$"))
+    counts = tails.groupBy("sample_id", "kmer").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("sample_id").agg(F.max(F.struct("n", "kmer")).alias("b"), F.sum("n").alias("n_tails")).filter(
+        (F.col("b.n") >= min_reads) & (F.col("b.n") * 2 >= F.col("n_tails"))
+    ).select("sample_id", F.col("b.kmer").alias("kmer"), F.col("b.n").alias("kmer_reads"))
+    after = tails.join(best.select("sample_id", "kmer"), ["sample_id", "kmer"]).select(
+        "sample_id", F.posexplode(F.split(F.substring("tail", k + 1, extend), "")).alias("off", "b")
     ).filter(F.col("b") != "")
     votes = after.groupBy("sample_id", "off", "b").agg(F.count(F.lit(1)).alias("n"))
     top = votes.groupBy("sample_id", "off").agg(F.max(F.struct("n", "b")).alias("t"), F.sum("n").alias("tot"))
@@ -350,12 +348,12 @@ def detect_adapters(reads: DataFrame, k: int = 12, extend: int = 20, min_share:
     w = Window.partitionBy("sample_id").orderBy("off")
     run = good.withColumn("gap", F.col("off") - F.row_number().over(w) + 1).filter(F.col("gap") == 0)
     ext = run.groupBy("sample_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("off", "b"))), lambda s: s["b"]), "").alias("tail"))
-    total = m1.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_reads"))
-    return best.join(ext, "sample_id", "left").join(total, "sample_id").select(
+    total = reads.filter(F.col("mate") == 1).groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_reads"))
+    return total.join(best, "sample_id", "left").join(ext, "sample_id", "left").select(
         "sample_id",
         F.concat("kmer", F.coalesce("tail", F.lit(""))).alias("adapter"),
-        "kmer_reads",
-        (F.col("kmer_reads") / F.col("n_reads")).alias("share"),
+        F.coalesce("kmer_reads", F.lit(0)).cast("long").alias("kmer_reads"),
+        (F.coalesce("kmer_reads", F.lit(0)) / F.col("n_reads")).alias("share"),
     )
 
 
@@ -374,10 +372,8 @@ def insert_size_peak(pairs: DataFrame) -> DataFrame:
 def _pair_parts(pairs: DataFrame, stage: str) -> DataFrame:
     seqs = F.concat("r1_seq", "r2_seq")
     quals = F.concat("r1_qual", "r2_qual")
-    if "trimmed_by" in pairs.columns:
-        adapter = F.coalesce(F.col("trimmed_by").isNotNull(), F.lit(False))
-    else:
-        adapter = F.lit(False)
+    judged = "kept" in pairs.columns
+    trimmed = sum((F.col(f"{m}_adapter_trimmed") > 0).cast("int") for m in ("r1", "r2")) if judged else F.lit(0)
     return pairs.select(
         "sample_id",
         F.lit(stage).alias("stage"),
@@ -388,22 +384,28 @@ def _pair_parts(pairs: DataFrame, stage: str) -> DataFrame:
         quality_at_least(quals, 30).alias("q30"),
         F.length("r1_seq").alias("r1_len"),
         F.xxhash64("r1_seq", "r2_seq").alias("h"),
-        adapter.alias("adapter"),
+        trimmed.alias("trimmed"),
+        (F.col("kept") if judged else F.lit(True)).alias("kept"),
     )
 
 
-def cleaning_report(raw_pairs: DataFrame, clean_pairs: DataFrame) -> DataFrame:
-    """Before/after read totals, GC, Q30 and read-1 length, adapter-trimmed reads and duplicate percent."""
-    parts = _pair_parts(raw_pairs, "before").unionByName(_pair_parts(clean_pairs, "after"))
+def cleaning_report(raw_pairs: DataFrame, judged_pairs: DataFrame) -> DataFrame:
+    """Before/after read totals, GC, Q30 and read-1 length, adapter-trimmed reads and duplicate percent.
+
+    "After" describes the pairs that were kept.  Adapter-trimmed reads are counted one
+    by one over all judged pairs, also those dropped later.
+    """
+    parts = _pair_parts(raw_pairs, "before").unionByName(_pair_parts(judged_pairs, "after"))
+    of_kept = lambda name: F.when(F.col("kept"), F.col(name))
     agg = parts.groupBy("sample_id").pivot("stage", ["before", "after"]).agg(
-        F.sum("reads").alias("reads"),
-        F.sum("gc").alias("gc"),
-        F.sum("called").alias("called"),
-        F.sum("q30").alias("q30"),
-        F.sum("bases").alias("bases"),
-        F.avg("r1_len").alias("r1_len"),
-        F.count_distinct("h").alias("distinct_pairs"),
-        F.count_if("adapter").alias("adapter_pairs"),
+        F.sum(of_kept("reads")).alias("reads"),
+        F.sum(of_kept("gc")).alias("gc"),
+        F.sum(of_kept("called")).alias("called"),
+        F.sum(of_kept("q30")).alias("q30"),
+        F.sum(of_kept("bases")).alias("bases"),
+        F.avg(of_kept("r1_len")).alias("r1_len"),
+        F.count_distinct(of_kept("h")).alias("distinct_pairs"),
+        F.sum("trimmed").alias("trimmed_reads"),
     )
 
     def pct(a, b):
@@ -419,7 +421,7 @@ def cleaning_report(raw_pairs: DataFrame, clean_pairs: DataFrame) -> DataFrame:
         pct("after_q30", "after_bases").alias("after_q30_pct"),
         F.col("before_r1_len").alias("before_r1_length"),
         F.col("after_r1_len").alias("after_r1_length"),
-        (F.coalesce("after_adapter_pairs", F.lit(0)) * 2).cast("long").alias("adapter_trimmed_reads"),
+        F.coalesce("after_trimmed_reads", F.lit(0)).cast("long").alias("adapter_trimmed_reads"),
         F.when(
             F.col("before_reads") > 0, (1 - F.col("before_distinct_pairs") * 2 / F.col("before_reads")) * 100
         ).otherwise(F.lit(0.0)).alias("duplicate_pct"),

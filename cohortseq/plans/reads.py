@@ -256,7 +256,7 @@ def clean_pairs(reads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before/after figures of the cleaning step per sample."""
     raw, judged = clean_pairs(_reads(spark, data_dir))
-    return R.cleaning_report(raw, judged.filter("kept"))
+    return R.cleaning_report(raw, judged)
 
 
 def clean_reads_summary(judged: DataFrame) -> DataFrame:

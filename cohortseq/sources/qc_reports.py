@@ -27,22 +27,19 @@ BODY_SCHEMA = (
 )
 
 _NUMERIC = "('BIGINT','INT','SMALLINT','TINYINT','DOUBLE','FLOAT')"
-_MAX_DEPTH = 4
+# Levels of nesting that are unfolded; a report nested deeper fails the job instead of losing leaves.
+_MAX_DEPTH = 12
 
 
 def _leaves_sql(v: str, path: str, depth: int) -> str:
-    """SQL for array<struct<metric, v>> of every leaf below variant ``v`` (fixed depth)."""
-    leaf = f"array(named_struct('metric', {path}, 'v', {v}))"
+    """SQL for array<struct<metric, v>> of every leaf below variant ``v``; each key on the path follows a dot."""
+    leaf = f"array(named_struct('metric', substring(concat({path}), 2), 'v', {v}))"
+    is_object = f"schema_of_variant({v}) LIKE 'OBJECT%'"
     if depth == 0:
-        return leaf
+        return f"CASE WHEN {is_object} THEN raise_error('report nested deeper than {_MAX_DEPTH} levels') ELSE {leaf} END"
     e = f"e{depth}"
-    child_path = f"CASE WHEN {path} = '' THEN {e}.key ELSE concat({path}, '.', {e}.key) END"
-    inner = _leaves_sql(f"{e}.value", child_path, depth - 1)
-    return (
-        f"CASE WHEN schema_of_variant({v}) LIKE 'OBJECT%' "
-        f"THEN flatten(transform(map_entries(try_cast({v} AS map<string,variant>)), {e} -> {inner})) "
-        f"ELSE {leaf} END"
-    )
+    inner = _leaves_sql(f"{e}.value", f"{path}, '.', {e}.key", depth - 1)
+    return f"CASE WHEN {is_object} THEN flatten(transform(map_entries(try_cast({v} AS map<string,variant>)), {e} -> {inner})) ELSE {leaf} END"
 
 
 def report_entries(qc_reports: DataFrame) -> DataFrame:

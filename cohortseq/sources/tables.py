@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 FIXED_TABLES = ("contigs", "genome", "intervals", "known_sites", "tracks")
 
 
+# A table of at most this many splits is small enough to be dealt out anew.
+FEW_SPLITS = 4
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, spread over the session's cores when it arrives in fewer splits.
+    """Read ``<data_dir>/<name>.parquet``; a table of a few splits is spread over the session's cores.
 
     A small table stored as one row group would otherwise run every step
-    before its first shuffle in a single task.  Inputs of cluster size arrive
-    in far more splits than there are cores and are left as they are.
+    before its first shuffle in a single task.  Larger inputs are never
+    reshuffled, whatever the size of the cluster.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() <= min(FEW_SPLITS, cores - 1):
         df = df.repartition(cores)
     return df
 

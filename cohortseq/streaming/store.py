@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +51,13 @@ class VersionedTable:
         )
 
     def exists(self) -> bool:
+        """Whether any version was written; only a missing folder means no, and any other fault is raised."""
         try:
             self.spark.read.parquet(self.root).schema
             return True
-        except Exception:
+        except AnalysisException as fault:
+            if fault.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def latest_version(self) -> int | None:
