@@ -16,6 +16,9 @@ from cohortseq.functions.cigar import aligned_blocks
 from cohortseq.functions.flags import DEPTH_EXCLUDE, has_none
 from cohortseq.operators.intervals import overlap_join
 
+#: Join bins about as wide as a genome tile, so that a read meets the few tiles next to it only.
+TILE_BIN = 10_000
+
 
 def read_blocks(alignments: DataFrame, exclude: int = DEPTH_EXCLUDE, min_mapq: int = 0,
                 keep=("sample_id", "read_group", "read_name", "flag", "mapq", "tlen", "seq", "qual")) -> DataFrame:
@@ -39,7 +42,7 @@ def blocks_with_reference(blocks: DataFrame, genome: DataFrame, extra_genome_col
     same way and returned upper-cased under their own names.
     """
     tiles = genome.select("chrom", "start", "end", "seq", *extra_genome_cols)
-    j = overlap_join(blocks, tiles, "inner")
+    j = overlap_join(blocks, tiles, "inner", TILE_BIN)
     ps = F.greatest(F.col("start"), F.col("r_start"))
     pe = F.least(F.col("end"), F.col("r_end"))
     sliced = {
@@ -86,7 +89,7 @@ def masked_genome(genome: DataFrame, sites: DataFrame) -> DataFrame:
     hits = overlap_join(
         sites.select("chrom", (F.col("pos") - 1).alias("start"), F.col("pos").alias("end")),
         genome.select("chrom", "start", "end"),
-        "inner",
+        "inner", TILE_BIN,
     ).select(F.col("r_chrom").alias("chrom"), F.col("r_start").alias("start"), (F.col("start") - F.col("r_start")).alias("o"))
     offs = hits.groupBy("chrom", "start").agg(F.array_sort(F.collect_set("o")).alias("offs"))
     segs = F.expr(

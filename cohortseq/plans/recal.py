@@ -17,5 +17,5 @@ def build_recal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_recal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every aligned record with its base qualities rewritten from the error table."""
     t = Tables(spark, data_dir)
-    table = recalibration.recal_table(t.alignments, t.genome, t.known_sites).persist()
+    table = recalibration.recal_table(t.alignments, t.genome, t.known_sites)
     return recalibration.apply_recal(t.alignments, table)

@@ -75,7 +75,7 @@ def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def somatic_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-confidence (PASS) somatic calls of every case."""
-    return _flagged(Tables(spark, data_dir)).filter(F.col("filter") == "PASS").select(
+    """High-confidence somatic calls of every case: PASS after all tags, and enough reads behind them."""
+    return S.well_supported(_flagged(Tables(spark, data_dir)).filter(F.col("filter") == "PASS")).select(
         "case_id", "chrom", "pos", "ref", "alt", "t_depth", "t_alt", "t_af", "n_depth", "n_alt", "tlod", "nlod", "filter"
     )
