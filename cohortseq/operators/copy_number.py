@@ -183,7 +183,7 @@ def _viterbi(le, breaks, stay):
     return path
 
 
-def fit_sample(pdf: pd.DataFrame, iterations: int = 10, stay: float = SELF_TRANSITION, df: float = T_DF,
+def fit_sample(pdf: pd.DataFrame, stay: float = SELF_TRANSITION, df: float = T_DF,
                prior_strength: float = 10_000.0) -> pd.DataFrame:
     """EM fit of normal share, ploidy and subclone prevalence for one sample and starting value.
 
@@ -191,6 +191,7 @@ def fit_sample(pdf: pd.DataFrame, iterations: int = 10, stay: float = SELF_TRANS
     M step: grid search of (normal share, ploidy, subclone) maximising the
     expected log likelihood plus a Gaussian prior on the normal share around
     its starting value whose strength is ``prior_strength`` pseudo-bins.
+    Steps go on until the likelihood with that prior no longer grows.
     """
     pdf = pdf.sort_values(["chrom_rank", "start"]).reset_index(drop=True)
     sample, init = pdf["sample_id"].iloc[0], float(pdf["init_normal"].iloc[0])
@@ -204,11 +205,19 @@ def fit_sample(pdf: pd.DataFrame, iterations: int = 10, stay: float = SELF_TRANS
     grid_n = np.clip(np.arange(init - 0.2, init + 0.21, 0.02), 0.01, 0.99)
     grid_p = np.arange(1.5, 4.01, 0.1)
     grid_s = (0.25, 0.5, 0.75)
-    for _ in range(iterations):
-        post, _ll = _forward_backward(_emissions(x, normal, ploidy, subclone, sigma, df), breaks, stay)
+
+    def log_prior(share: float) -> float:
+        return -0.5 * prior_strength / max(n, 1) * (share - init) ** 2 / 0.01
+
+    reached = -np.inf
+    while True:
+        post, loglik = _forward_backward(_emissions(x, normal, ploidy, subclone, sigma, df), breaks, stay)
+        if not loglik + log_prior(normal) > reached + 1e-6:
+            break
+        reached = loglik + log_prior(normal)
         best, best_val = (normal, ploidy, subclone), -np.inf
         for gn in grid_n:
-            prior = -0.5 * prior_strength / max(n, 1) * (gn - init) ** 2 / 0.01
+            prior = log_prior(gn)
             for gp in grid_p:
                 for gs in grid_s:
                     val = float((post * _emissions(x, gn, gp, gs, sigma, df)).sum()) + prior

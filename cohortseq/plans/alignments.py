@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortseq.operators import alignments as A
+from cohortseq.session import scratch_path
 from cohortseq.sources.tables import Tables
 
 # Reference SQL for genome_composition: per contig of the dictionary, tile
@@ -179,13 +180,11 @@ def genome_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.genome_composition(t.genome, t.contigs)
 
 
-def alignment_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the archive holds per sample and contig."""
-    return A.archive_summary(Tables(spark, data_dir).alignments)
+def alignment_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the region-searchable archive and return what it holds per sample and contig.
 
-
-def write_alignment_archive(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the region-searchable archive and return its per-sample, per-contig summary."""
-    alignments = Tables(spark, data_dir).alignments
-    A.write_alignment_archive(alignments, out_dir)
-    return A.archive_summary(alignments)
+    Without ``out_dir`` the archive goes to a new folder under the shared checkpoint folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "alignment-archive")
+    A.write_alignment_archive(Tables(spark, data_dir).alignments, out_dir)
+    return A.archive_summary(A.read_alignment_archive(spark, out_dir))

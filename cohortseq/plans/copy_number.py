@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortseq.operators import copy_number as CN
 from cohortseq.operators.manifest import sample_intake
+from cohortseq.session import stored
 from cohortseq.sources.tables import Tables
 from cohortseq.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 
@@ -123,7 +124,8 @@ def tumor_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_number_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of one copy state in each sample's chosen fit."""
-    cn_bins = _fits(Tables(spark, data_dir))
+    # The fits choose among themselves and give the segments, so they are run once and written.
+    cn_bins = stored(spark, _fits(Tables(spark, data_dir)), "copy-number-fits")
     chosen = CN.tumor_fraction(CN.fit_parameters(cn_bins))
     return CN.copy_number_segments(cn_bins, chosen)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortseq.operators import reads as R
+from cohortseq.session import scratch_path, stored
 from cohortseq.sources.fastq import write_paired_fastq
 from cohortseq.sources.tables import Tables
 
@@ -270,30 +271,24 @@ def clean_reads_summary(judged: DataFrame) -> DataFrame:
     )
 
 
-def clean_reads_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaning of every sample's pairs, summarised per sample."""
-    _, judged = clean_pairs(_reads(spark, data_dir))
-    return clean_reads_summary(judged)
-
+def clean_reads_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean every sample's pairs, write kept mates as two matching FASTQ sets per sample, and summarise per sample.
 
-def write_clean_reads(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Clean every sample's pairs and write kept mates as two matching FASTQ sets per sample."""
-    _, judged = clean_pairs(_reads(spark, data_dir))
-    write_paired_fastq(judged.filter("kept"), out_dir)
+    Without ``out_dir`` the files go to a new folder under the shared checkpoint folder.
+    """
+    judged = stored(spark, clean_pairs(_reads(spark, data_dir))[1], "judged-pairs")
+    write_paired_fastq(judged.filter("kept"), out_dir or scratch_path(spark, "clean-reads"))
     return clean_reads_summary(judged)
 
 
-def export_fastq(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs to be exported and read keys left out, per sample."""
-    pairs = R.pair_mates(_reads(spark, data_dir))
+def export_fastq(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every sample's paired mates as two matching FASTQ sets; return pairs written and read keys left out.
+
+    Without ``out_dir`` the files go to a new folder under the shared checkpoint folder.
+    """
+    pairs = stored(spark, R.pair_mates(_reads(spark, data_dir)), "pairs")
+    write_paired_fastq(pairs.filter(F.col("status") == "paired"), out_dir or scratch_path(spark, "fastq-export"))
     return pairs.groupBy("sample_id").agg(
         F.count_if(F.col("status") == "paired").alias("n_pairs"),
         F.count_if(F.col("status") != "paired").alias("n_left_out"),
     )
-
-
-def write_fastq_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write every sample's paired mates as two matching FASTQ sets; return the per-sample counts."""
-    pairs = R.pair_mates(_reads(spark, data_dir))
-    write_paired_fastq(pairs.filter(F.col("status") == "paired"), out_dir)
-    return export_fastq(spark, data_dir)

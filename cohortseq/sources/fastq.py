@@ -9,7 +9,8 @@ from cohortseq.operators.sizing import broadcast_if_small
 
 
 def fastq_record(name: Column, seq: Column, qual: Column) -> Column:
-    """The four FASTQ lines of one record, joined by newlines."""
+    """The four FASTQ lines of one record, joined by newlines; a null field gives an empty line."""
+    name, seq, qual = (F.coalesce(field, F.lit("")) for field in (name, seq, qual))
     return F.concat_ws("\n", F.concat(F.lit("@"), name), seq, F.lit("+"), qual)
 
 
