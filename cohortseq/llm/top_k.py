@@ -1,8 +1,8 @@
 """Exact search for the greatest inner products, with candidates ruled out by pivots.
 
-Vectors get one more component that makes all norms equal, so the greatest inner
-product belongs to the nearest vector.  Distances to pivots are computed once for
-every vector.  By the triangle inequality, the greatest difference between a query's
+Candidates get one more component that makes all their norms equal, and queries one
+of 0, so the greatest inner product belongs to the nearest candidate whatever the
+lengths.  Distances to pivots are computed once for every vector.  By the triangle inequality, the greatest difference between a query's
 and a candidate's pivot distances bounds their own distance from below; candidates
 are evaluated in the order of this bound until it rules out all that remain.
 """
@@ -27,8 +27,8 @@ _EXACT = 2**52
 def search_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, to_pivots: tuple[np.ndarray, np.ndarray], ceiling: float, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query: (its number, places of its ``k`` best candidates, their scores); row ``own`` of it takes no part.
 
-    ``to_pivots`` holds pivot distances of the queries and of the candidates, and
-    ``ceiling`` the greatest squared norm.  Where floats can't hold the products
+    ``to_pivots`` holds pivot distances of the queries (one more component of 0) and of
+    the candidates (raised to the common norm), and ``ceiling`` the greatest squared norm.  Where floats can't hold the products
     exactly, whole numbers of 64 bits do, and nothing is ruled out.
     """
     exact = ceiling < _EXACT
@@ -75,21 +75,24 @@ def greatest_products(vectors: DataFrame, is_query: Column, key: str = "vec_id",
     def lifted(v: np.ndarray) -> np.ndarray:
         return np.column_stack([v, np.sqrt(np.maximum(0, ceiling - (v * v).sum(axis=1)))])
 
+    marks = {size: lifted(np.array(near, float)) for size, near in chosen.items()}
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            distances = []
+            given, asked = [], []
             for v in b.column(b.schema.get_field_index("v")):
                 v = np.array(v.as_py(), float)
-                near = chosen.get(len(v))
-                distances.append(np.sqrt(((lifted(np.array(near, float)) - lifted(v[None])) ** 2).sum(axis=1)) if near else np.zeros(0))
-            yield pa.record_batch([*b.columns, pa.array(distances, pa.list_(pa.float64()))], [*b.schema.names, "far"])
+                for distances, point in ((given, lifted(v[None])), (asked, np.append(v, 0.0))):
+                    distances.append(np.sqrt(((marks[len(v)] - point) ** 2).sum(axis=1)) if len(v) in marks else np.zeros(0))
+            far = [pa.array(distances, pa.list_(pa.float64())) for distances in (given, asked)]
+            yield pa.record_batch([*b.columns, *far], [*b.schema.names, "far", "asked_far"])
 
-    measured = found.drop("norm").mapInArrow(measure, f"row long, id {kind}, v array<long>, asks boolean, size int, far array<double>")
+    measured = found.drop("norm").mapInArrow(measure, f"row long, id {kind}, v array<long>, asks boolean, size int, far array<double>, asked_far array<double>")
     candidate_blocks, query_blocks = -(-n // block) or 1, -(-asking // block) or 1
     at = lambda blocks, seed: F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(blocks)).cast("int")
     measured = stored(spark, measured, "measured")
-    candidates = measured.withColumn("x", at(candidate_blocks, 0)).withColumn("y", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    queries = measured.where("asks").withColumn("y", at(query_blocks, 1)).withColumn("x", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))))
+    candidates = measured.drop("asked_far").withColumn("x", at(candidate_blocks, 0)).withColumn("y", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    queries = measured.where("asks").drop("far").withColumn("y", at(query_blocks, 1)).withColumn("x", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))))
 
     def matrix(table: pa.Table, name: str) -> np.ndarray:
         column = table.column(name).combine_chunks()
@@ -100,7 +103,7 @@ def greatest_products(vectors: DataFrame, is_query: Column, key: str = "vec_id",
         if len(ask) and len(given):
             ids, rows = given.column("id").to_numpy(), given.column("row").to_numpy()
             own, who = ask.column("row").to_numpy(), ask.column("id").to_numpy()
-            for q, best, score in search_block(matrix(ask, "v"), own, matrix(given, "v"), rows, ids, (matrix(ask, "far"), matrix(given, "far")), ceiling, k):
+            for q, best, score in search_block(matrix(ask, "v"), own, matrix(given, "v"), rows, ids, (matrix(ask, "asked_far"), matrix(given, "far")), ceiling, k):
                 m = len(best)
                 out.append((np.full(m, own[q]), np.full(m, who[q]), rows[best], ids[best], score.astype(np.int64)))
         columns = [np.concatenate(c) for c in zip(*out)] or [np.zeros(0, np.int64)] * 5
