@@ -37,7 +37,6 @@ DISGUISED = re.compile(
     rf"|(?<![^\W_]){_L}{{1,2}}([._*-]){_L}{{1,2}}(?:\1{_L}{{1,2}})+(?![^\W_])"
     rf"|(?<!{_L[:-1]}._*-]){_L}*(?:[{_SIGNS}]+[a-z]|([a-z])\2\2){_L}*"
 )
-_LONGEST = 40
 
 _CODE = np.zeros(256, np.int64)
 _CODE[97:123] = np.arange(1, 27)
@@ -66,11 +65,17 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest word behind a disguised one, by Viterbi search over pairs of last letters."""
-    paths = {(0, 0): (0.0, "")}
+    """The likeliest words behind disguised ones, by Viterbi search over pairs of last letters.
+
+    A space either sets letters of one word apart or ends a word.  Each pair keeps its best
+    path as a chain of (path before, letter), so the work grows with the length only.
+    """
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for c in token:
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (cost, word) in paths.items():
+            if c == " " and b and cost + model[a, b, 0] > after.get((b, 0), (-np.inf,))[0]:
+                after[b, 0] = cost + model[a, b, 0], (word, " ")
             steps = [(ord(x) - 96, SWAP) for x in LOOKALIKES.get(c, "")]
             if "a" <= c <= "z":
                 steps.append((ord(c) - 96, 0.0))
@@ -80,13 +85,17 @@ def restore(token: str, model: np.ndarray) -> str:
             for x, price in steps:
                 now = cost + price + model[a, b, x]
                 if now > after.get((b, x), (-np.inf,))[0]:
-                    after[b, x] = now, word + chr(96 + x)
+                    after[b, x] = now, (word, chr(96 + x))
         paths = after
-    return max((cost + model[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
+    (_, word), letters = max(((cost + model[a, b, 0], word) for (a, b), (cost, word) in paths.items()), key=lambda p: p[0]), []
+    while word:
+        word, letter = word
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def restored(column: pa.Array, model: np.ndarray) -> pa.Array:
-    """Lower-case texts with their disguised words restored; a run of over 40 characters is no word and stays."""
+    """Lower-case texts with their disguised words restored."""
     column = pc.utf8_lower(column)
     data, offsets = words.buffer(column)
     letter, sign, gap = _LETTER[data], _SIGN[data], _GAP[data]
@@ -111,8 +120,6 @@ def restored(column: pa.Array, model: np.ndarray) -> pa.Array:
 
     def plain(m: re.Match) -> str:
         token = m[0]
-        if len(token) > _LONGEST:
-            return token
         if token not in known:
             known[token] = restore(token, model)
         return known[token]
