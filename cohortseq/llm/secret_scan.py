@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and other strings that look drawn at random.
 
 Known forms are assignments to secret-like names, access key numbers and long
-hexadecimal runs.  Every other long run of letters and digits is put to a battery
+hexadecimal runs.  Every other long run of base 64 symbols is put to a battery
 of tests of how an ordinary string of its inferred encoding behaves: symbol
 frequencies (chi-squared), runs of symbol classes, and serial correlation.  The
 longer the string, the stronger the evidence can be, and a document's strings are
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Runs long enough to be tested that hold a digit; only a mixture of symbols can tell a key from a word.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z+/]*[0-9][A-Za-z0-9+/]*={0,2}")
+#: Runs to be tested, in the two alphabets of base 64.
+CANDIDATES = (re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{14,}={0,2}"), re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{14,}={0,2}"))
 SHORTEST = 16
 KINDS = ("assign", "access", "hex", "random")
 
@@ -34,10 +34,16 @@ ENCODINGS = {
     "base 36": "0123456789abcdefghijklmnopqrstuvwxyz",
     "upper base 36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base 64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    "URL-safe base 64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 _PLACES = {name: {c: i for i, c in enumerate(symbols)} for name, symbols in ENCODINGS.items()}
 #: An ordinary string changes between upper case, lower case and digits at most this often, and its neighbours correlate this much.
 ORDINARY_CHANGES, ORDINARY_CORRELATION = 0.2, 0.3
+#: Share of each letter in words, in percent: the greatest of English, French, German and Spanish.
+_SHARE = dict(zip("eaotnisrhuldcgpmwfybvkqzjx", (17, 12, 9, 9, 10, 8, 8, 7, 6, 6, 6, 5, 4.5, 3, 3, 3, 2.4, 2.2, 2, 2, 1.8, 1.4, 1.4, 1.1, 0.6, 0.5)))
+_SURPRISE = {c: -math.log(share / sum(_SHARE.values())) for c, share in _SHARE.items()}
+_MEAN_SURPRISE = sum(s * math.exp(-s) for s in _SURPRISE.values())
+_SPREAD_SURPRISE = math.sqrt(sum((s - _MEAN_SURPRISE) ** 2 * math.exp(-s) for s in _SURPRISE.values()))
 
 
 def _tail(z: float) -> float:
@@ -45,9 +51,15 @@ def _tail(z: float) -> float:
 
 
 def encoding_of(token: str) -> str | None:
-    """The narrowest encoding that holds every symbol; none for digits alone."""
+    """The narrowest encoding that holds every symbol; none for digits alone, or with only dashes between them."""
     used = set(token)
-    return None if token.isdigit() else next((name for name, places in _PLACES.items() if used <= places.keys()), None)
+    return None if used <= set("0123456789-_") else next((name for name, places in _PLACES.items() if used <= places.keys()), None)
+
+
+def wordlike(token: str) -> float:
+    """Probability that the letters of ordinary words are as rare as these."""
+    surprise = [_SURPRISE[c] for c in token.lower() if c in _SURPRISE]
+    return _tail((sum(surprise) / len(surprise) - _MEAN_SURPRISE) / _SPREAD_SURPRISE * math.sqrt(len(surprise))) if surprise else 1.0
 
 
 def battery(token: str) -> float:
@@ -55,7 +67,8 @@ def battery(token: str) -> float:
 
     Ordinary means: it uses half of its alphabet, seldom changes between classes of
     symbols, and neighbouring symbols are alike.  The tests' probabilities are
-    combined by Fisher's method.
+    combined by Fisher's method.  A string without a digit may be words run together,
+    so its letters have to be unlike those of words too.
     """
     token = token.rstrip("=")
     name = encoding_of(token)
@@ -65,31 +78,51 @@ def battery(token: str) -> float:
     size, x = len(places), [places[c] for c in token]
     chi = size / n * sum(token.count(c) ** 2 for c in set(token)) - n
     uniform = _tail((size + n - 2 - chi) / math.sqrt(2 * (size - 1) + 4 * (n - 1)))
-    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" for c in token if c not in "+/"]
+    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" for c in token if c not in "+/-_"]
     changes, chances = sum(a != b for a, b in zip(kinds, kinds[1:])), max(1, len(kinds) - 1)
     runs = sum(math.comb(chances, k) * ORDINARY_CHANGES**k * (1 - ORDINARY_CHANGES) ** (chances - k) for k in range(changes, chances + 1)) if chances < 500 else _tail((changes / chances - ORDINARY_CHANGES) * math.sqrt(chances / 0.16))
+    digits = any(c.isdigit() for c in token)
+    if not digits and not changes:
+        runs = wordlike(token)  # letters of one case have no classes to change between
     mean = sum(x) / n
     spread = sum((v - mean) ** 2 for v in x)
     serial = sum((a - mean) * (b - mean) for a, b in zip(x, x[1:])) / spread if spread else 1.0
     serial = _tail((ORDINARY_CORRELATION - serial) * math.sqrt(n))
     half = -sum(math.log(max(p, 1e-300)) for p in (uniform, min(1.0, runs), serial))
-    return math.exp(-half) * (1 + half + half * half / 2)
+    p = math.exp(-half) * (1 + half + half * half / 2)
+    return p if digits else max(p, wordlike(token))
 
 
 def random_spans(text: str, taken: list[tuple[int, int]], rate: float) -> list[tuple[int, int]]:
     """Spans of random-looking strings clear of ``taken``, at false-discovery rate ``rate`` within the text.
 
     Benjamini and Hochberg's procedure with weights: a string's share of the error
-    budget is its share of the candidates' characters.
+    budget is its share of the candidates' characters.  Strings with a digit, strings
+    without one and strings with dashes are judged apart, so that a text's many long or
+    hyphenated words don't raise the bar for its keys.  Overlapping finds become one.
     """
-    found = [m.span() for m in CANDIDATE.finditer(text) if m.end() - m.start() >= SHORTEST]
-    found = [(a, b) for a, b in found if not any(a < d and c < b for c, d in taken)]
-    if not found:
-        return []
-    mean = sum(b - a for a, b in found) / len(found)
-    ranked = sorted((battery(text[a:b]) * mean / (b - a), a, b) for a, b in found)
-    last = max((i for i, (p, _, _) in enumerate(ranked, 1) if p <= rate * i / len(ranked)), default=0)
-    return [(a, b) for _, a, b in ranked[:last]]
+    families: dict[str, list[tuple[int, int]]] = {}
+    for form in CANDIDATES:
+        for m in form.finditer(text):
+            a, b = m.span()
+            if b - a >= SHORTEST and not any(a < d and c < b for c, d in taken):
+                family = "dashes" if "-" in m[0] or "_" in m[0] else "digits" if any(c.isdigit() for c in m[0]) else "letters"
+                # A run of letters and digits alone is found in both alphabets, and between '+' or '/' it is part of a longer one.
+                if family == "dashes" or form is CANDIDATES[0]:
+                    families.setdefault(family, []).append((a, b))
+    kept: list[tuple[int, int]] = []
+    for found in families.values():
+        mean = sum(b - a for a, b in found) / len(found)
+        ranked = sorted((battery(text[a:b]) * mean / (b - a), a, b) for a, b in found)
+        last = max((i for i, (p, _, _) in enumerate(ranked, 1) if p <= rate * i / len(ranked)), default=0)
+        kept += [(a, b) for _, a, b in ranked[:last]]
+    spans: list[tuple[int, int]] = []
+    for a, b in sorted(kept):
+        if spans and a < spans[-1][1]:
+            first, end = spans.pop()
+            a, b = first, max(b, end)
+        spans.append((a, b))
+    return spans
 
 
 def find_secrets(text: str, rate: float = 0.01) -> list[tuple[int, str, int, int, int]]:
