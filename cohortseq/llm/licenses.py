@@ -7,10 +7,12 @@ the same way, so changed names, years and wording leave the rest matched.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,8 +34,8 @@ TEMPLATES = {
     "All rights reserved": "All rights reserved",
 }
 _WORD = re.compile(r"\w+")
-#: Every template has one of these words, which lead to the passages to align.
-_LEADS = re.compile(r"licen[sc]ed|released|reserved|permission|redistribut", re.IGNORECASE)
+#: Words of any text, which lead to passages only where a template has too few others.
+_PLAIN = frozenset("a all an and any as at be by do for from in is it may not of on or see so that the this to under with you".split())
 
 
 def _words(text: str) -> list[str]:
@@ -43,6 +45,24 @@ def _words(text: str) -> list[str]:
 _TEMPLATES = {name: _words(text) for name, text in TEMPLATES.items()}
 
 
+@cache
+def _leads(coverage: float) -> dict[str, list[tuple[str, int]]]:
+    """Words that lead to passages to align, with the (template, place) of each.
+
+    Each template has more such places than a match at ``coverage`` can miss, so every match holds one.
+    """
+    leads: dict[str, list[tuple[str, int]]] = {}
+    for name, template in _TEMPLATES.items():
+        missed, n = len(template) - math.ceil(coverage * len(template) - 1e-9), 0
+        for word in sorted(set(template), key=lambda w: (w in _PLAIN, -len(w), w)):
+            if n > missed:
+                break
+            places = [(name, j) for j, w in enumerate(template) if w == word]
+            leads.setdefault(word, []).extend(places)
+            n += len(places)
+    return leads
+
+
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     """Matched places (in ``text``, in ``template``), ascending in both."""
     matched, todo = [], [(0, len(text), 0, len(template))]
@@ -76,20 +96,24 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 
 def find_licenses(text: str, coverage: float = 0.8) -> list[tuple[str, int, int, float]]:
     """(license, start, end, coverage) of notices in a text, in order; of overlapping ones, the one with most matched words."""
-    if not _LEADS.search(text):
-        return []
+    leads = _leads(coverage)
     places = [m.span() for m in _WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in places]
     found = []
-    for at in (i for i, w in enumerate(words) if _LEADS.match(w)):
-        for name, template in _TEMPLATES.items():
+    for at in (i for i, w in enumerate(words) if w in leads):
+        for name, j in leads[words[at]]:
+            template = _TEMPLATES[name]
             slack = 2 + len(template) // 4
-            for j in (j for j, w in enumerate(template) if w == words[at]):
-                low = max(0, at - j - slack)
-                pairs = align(words[low : at - j + len(template) + slack], template)
-                share = len(pairs) / len(template)
-                if share >= coverage:
-                    found.append((len(pairs), share, places[low + pairs[0][0]][0], places[low + pairs[-1][0]][1], name))
+            low = max(0, at - j - slack)
+            passage = words[low : max(0, at - j + len(template) + slack)]
+            # No alignment matches more words than the passage holds.
+            held = set(passage)
+            if sum(w in held for w in template) < coverage * len(template):
+                continue
+            pairs = align(passage, template)
+            share = len(pairs) / len(template)
+            if pairs and share >= coverage:
+                found.append((len(pairs), share, places[low + pairs[0][0]][0], places[low + pairs[-1][0]][1], name))
     kept: list[tuple[str, int, int, float]] = []
     for _, share, start, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
         if all(end <= a or b <= start for _, a, b, _ in kept):
