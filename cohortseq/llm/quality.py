@@ -1,8 +1,8 @@
 """Quality of documents: a linear support vector machine over naive Bayes n-gram indicators.
 
 N-grams run over the shapes of whitespace-separated tokens (case, ending, whether
-the token repeats the one before), so they describe how a text is written
-in any language.  An indicator is scaled by its log-count ratio between the classes
+the token repeats the one before), which describe how a text is written in any
+language, and over its lower-case words, which tell what it says.  An indicator is scaled by its log-count ratio between the classes
 (Wang and Manning, 2012), and the hinge-loss model is fitted by dual coordinate
 descent (Hsieh et al., 2008).
 """
@@ -13,19 +13,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortseq.llm import words
 from cohortseq.llm.labelled import SAMPLE, labelled_sample
 
-ORDER, BITS = 4, 18
+#: Words in an n-gram of shapes and in one of words, at most; half of the 2 ** BITS features are for each kind.
+ORDER, WORD_ORDER, BITS = 4, 2, 20
 _ENDINGS = np.array([0 if b >= 128 or chr(b).isalpha() else 1 if chr(b).isdigit() else 2 if b in b".,;:?'\")" else 3 if b == 33 else 4 for b in range(256)])
 _UPPER, _LOWER = (np.array([f(chr(b)) and b < 128 for b in range(256)]) for f in (str.isupper, str.islower))
 
 
 def indicators(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, feature) of the distinct shape n-grams of each text, sorted."""
+    """(text number, feature) of the distinct n-grams of each text, sorted."""
     texts = words.Texts(column)
     doc, start, end = texts.runs(words.TOKEN_BYTES)
     if not len(doc):
@@ -35,15 +37,19 @@ def indicators(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     token = texts.hashes(start, end)
     same = np.concatenate([[False], (token[1:] == token[:-1]) & (doc[1:] == doc[:-1])])
     shape = ((has_upper * 2 + has_lower) * 5 + _ENDINGS[texts.data[end - 1]]) * 2 + same + 1
-    found, gram = [], np.zeros(len(doc), np.uint64)
-    for n in range(1, ORDER + 1):
-        size = len(doc) - n + 1
-        if size <= 0:
-            break
-        gram = gram[:size] * np.uint64(41) + shape[n - 1 :].astype(np.uint64)
-        whole = doc[:size] == doc[n - 1 :]
-        feature = words.mix(gram[whole] * np.uint64(8) + np.uint64(n)) >> np.uint64(64 - BITS)
-        found.append((doc[:size][whole].astype(np.uint64) << np.uint64(BITS)) | feature)
+    plain = words.Texts(pc.utf8_lower(column))
+    own, start, end = plain.runs(words.WORD_BYTES)
+    found = []
+    for kind, (doc, unit, base, order) in enumerate(((doc, shape.astype(np.uint64), 41, ORDER), (own, plain.hashes(start, end), 0x9E3779B97F4A7C15, WORD_ORDER))):
+        gram = np.zeros(len(doc), np.uint64)
+        for n in range(1, order + 1):
+            size = len(doc) - n + 1
+            if size <= 0:
+                break
+            gram = gram[:size] * np.uint64(base) + unit[n - 1 :]
+            whole = doc[:size] == doc[n - 1 :]
+            feature = words.mix(gram[whole] * np.uint64(8) + np.uint64(n)) >> np.uint64(65 - BITS) | np.uint64(kind << (BITS - 1))
+            found.append((doc[:size][whole].astype(np.uint64) << np.uint64(BITS)) | feature)
     keys = np.unique(np.concatenate(found))
     return (keys >> np.uint64(BITS)).astype(np.int64), (keys & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
@@ -51,20 +57,23 @@ def indicators(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit(rows: list[np.ndarray], label: np.ndarray, cost: float = 1.0, epochs: int = 10) -> tuple[np.ndarray, float, float]:
     """(weight of each feature, slope, intercept): the score is sigmoid(slope * margin + intercept).
 
-    ``rows`` holds each text's features.  A fifth of the rows only calibrates the score.
+    ``rows`` holds each text's features.  One that fewer than two texts have says nothing
+    about others and counts as 0.  A fifth of the rows only calibrates the score.
     With labels of one class, or none, every score is that of the smoothed class share.
     """
     prior = float(np.log((label.sum() + 1) / (len(label) - label.sum() + 1)))
-    ratio = np.zeros(1 << BITS)
+    ratio, seen = np.zeros(1 << BITS), np.zeros(1 << BITS)
     if label.min(initial=1) == label.max(initial=0):
         return ratio, 0.0, prior
     for kind, sign in ((1, 1), (0, -1)):
         count = 1.0 + np.bincount(np.concatenate([r for r, y in zip(rows, label) if y == kind]), minlength=1 << BITS)
         ratio += sign * np.log(count / count.sum())
+        seen += count - 1
+    ratio[seen < 2] = 0
     draw = np.random.default_rng(0)
     turn = draw.permutation(len(rows))
     held, used = turn[: len(rows) // 5], turn[len(rows) // 5 :]
-    values = [ratio[r] / max(1e-9, np.linalg.norm(ratio[r])) for r in rows]
+    values = [(ratio[r] / max(1e-9, np.linalg.norm(ratio[r]))).astype(np.float32) for r in rows]
     weight, alpha, bias = np.zeros(1 << BITS), np.zeros(len(rows)), 0.0
     for _ in range(epochs):
         for i in draw.permutation(used):
@@ -98,7 +107,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", s
         rows, label = [], []
         for b in words.slices(batches):
             doc, feature = indicators(b.column("text"))
-            rows += np.split(feature, np.searchsorted(doc, np.arange(1, b.num_rows)))
+            rows += np.split(feature.astype(np.int32), np.searchsorted(doc, np.arange(1, b.num_rows)))
             label += b.column("label").to_pylist()
         weight, slope, intercept = fit(rows, np.array(label, int))
         yield pa.record_batch({"weight": [weight.astype(np.float32).tobytes()], "slope": [slope], "intercept": [intercept]})
