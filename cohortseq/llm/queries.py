@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortseq.llm import bpe, fingerprints, licenses, near_duplicates, packing, quality, secret_scan, sharding, top_k, toxicity
+from cohortseq.llm import bpe, exact_duplicates, fingerprints, licenses, near_duplicates, packing, quality, secret_scan, sharding, top_k, toxicity
 from cohortseq.llm.labelled import held_out
 
 
@@ -85,3 +85,8 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return _judged(quality.quality_scores(docs, _table(spark, data_dir, "labels")), 0.3)
+
+
+def exact_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of all with the same text, letter case aside."""
+    return exact_duplicates.duplicate_groups(_table(spark, data_dir, "documents"))
