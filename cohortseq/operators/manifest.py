@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortseq.functions.sample_ids import assay_of
@@ -76,31 +76,27 @@ def bind_sample_sheet(sample_sheet: DataFrame) -> DataFrame:
     return trimmed.filter(F.col("sample_id") != "").dropDuplicates()
 
 
+def id_fields(sample_id: str) -> dict[str, Column]:
+    """The six documented fields of a sample ID, its nominal coverage and its number of fields."""
+    parts = F.split(F.col(sample_id), "_")
+    date_text, library = F.get(parts, 0), F.get(parts, 1)
+    coverage = F.when(library.rlike(r"[0-9]X$"), F.regexp_extract(library, r"([0-9]+)X$", 1).try_cast("int"))
+    return {
+        "run_date": F.when(date_text.rlike(r"^[0-9]{8}$"), F.try_to_date(date_text, "yyyyMMdd")),
+        "library": library,
+        "platform": F.get(parts, 2),
+        "case_id": F.get(parts, 3),
+        "sample_type": F.get(parts, 4),
+        "event": F.get(parts, 5),
+        "coverage": coverage,
+        "n_fields": F.size(parts).cast("int"),
+    }
+
+
 def parse_sample_ids(sample_sheet: DataFrame) -> DataFrame:
     """Split each distinct manifest ID into its six documented fields plus nominal coverage."""
     ids = bind_sample_sheet(sample_sheet).select("sample_id").distinct()
-    parts = F.split(F.col("sample_id"), "_")
-
-    def field(i: int):
-        return F.get(parts, i)
-
-    date_text = field(0)
-    run_date = F.when(date_text.rlike(r"^[0-9]{8}$"), F.try_to_date(date_text, "yyyyMMdd"))
-    library = field(1)
-    coverage = F.when(
-        library.rlike(r"[0-9]X$"), F.regexp_extract(library, r"([0-9]+)X$", 1).try_cast("int")
-    )
-    return ids.select(
-        "sample_id",
-        run_date.alias("run_date"),
-        library.alias("library"),
-        field(2).alias("platform"),
-        field(3).alias("case_id"),
-        field(4).alias("sample_type"),
-        field(5).alias("event"),
-        coverage.alias("coverage"),
-        F.size(parts).cast("int").alias("n_fields"),
-    )
+    return ids.select("sample_id", *(column.alias(name) for name, column in id_fields("sample_id").items()))
 
 
 def sample_intake(

@@ -98,3 +98,14 @@ def masked_genome(genome: DataFrame, sites: DataFrame) -> DataFrame:
     withmask = genome.join(offs, ["chrom", "start"], "left")
     mask = F.rpad(F.coalesce(F.when(F.col("offs").isNotNull(), segs), F.lit("")), (F.col("end") - F.col("start")).cast("int"), "0")
     return withmask.select("chrom", "start", "end", "seq", mask.alias("mask"))
+
+
+def reference_text(spans: DataFrame, genome: DataFrame) -> DataFrame:
+    """Distinct ``chrom, start, end`` of ``spans`` with ``bases``: the reference there in upper case, joined across tiles."""
+    spans = spans.select("chrom", "start", "end").distinct()
+    tiles = overlap_join(spans, genome.select("chrom", "start", "end", "seq"), "inner", TILE_BIN)
+    first = F.greatest(F.col("start"), F.col("r_start"))
+    size = F.least(F.col("end"), F.col("r_end")) - first
+    part = F.upper(F.substring("r_seq", (first - F.col("r_start") + 1).cast("int"), size.cast("int")))
+    parts = tiles.groupBy("chrom", "start", "end").agg(F.array_sort(F.collect_list(F.struct(first.alias("at"), part.alias("part")))).alias("parts"))
+    return parts.select("chrom", "start", "end", F.array_join(F.transform("parts", lambda p: p["part"]), "").alias("bases"))
