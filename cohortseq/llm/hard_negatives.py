@@ -20,22 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortseq.llm.vectors import EXACT, best_of, distances, lifted, matrix, places, whole_vectors
 from cohortseq.session import stored
 
 #: Rows that the tree is fitted on, split points of a node, and sampled rows that a leaf holds at most.
 SAMPLE, WAYS, LEAF = 16_384, 16, 64
 #: Rows, and anchors, that one task compares; anchors that are compared at once.
 BLOCK, TILE = 8192, 512
-#: Products of vectors up to this squared length are exact in floating point.
-_EXACT = 2**52
 _LEAST, _MOST = -(2**63), 2**63 - 1
 
 
-def distances(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
-    square = (rows**2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * rows @ points.T
-    return np.sqrt(np.maximum(square, 0))
-
-
 class Tree:
     """``nodes`` holds (split points, children); a child is the number of a node, or ~number of a leaf."""
 
@@ -100,14 +94,6 @@ class Tree:
         return found
 
 
-def best_of(ask: np.ndarray, score: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` best entries of every ask, by score, then by smaller id."""
-    order = np.lexsort((rows, ids, -score, ask))
-    ask = ask[order]
-    first = np.concatenate([[True], ask[1:] != ask[:-1]])[: len(ask)]
-    return order[np.arange(len(ask)) - np.flatnonzero(first)[np.cumsum(first) - 1] < k]
-
-
 def compare(asks: dict[str, np.ndarray], reached: np.ndarray, rows: dict[str, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(number of the ask, place of the row, score) of each ask's ``k`` best rows in the leaves it reaches.
 
@@ -151,61 +137,36 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, key: str = "vec_id", v
     row is a row of its own.  Scores must fit 64 bits.
     """
     spark = vectors.sparkSession
-    valid = F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    found = vectors.where(valid & F.col(key).isNotNull() & F.col(label).isNotNull())
-    found = found.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"), F.col(label).cast("long").alias("label"), whole.alias("v"), F.coalesce(is_anchor, F.lit(False)).alias("asks"))
-    found = stored(spark, found, "vectors")
-    norm = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    width, ceiling = found.agg(F.coalesce(F.max(F.size("v")), F.lit(0)), F.coalesce(F.max(norm), F.lit(0.0))).first()
-    exact = ceiling < _EXACT
-
-    def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        sizes = np.diff(column.offsets.to_numpy())
-        out = np.zeros((len(column), width), np.float64 if exact else np.int64)
-        out[np.repeat(np.arange(len(column)), sizes), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = column.flatten().to_numpy()
-        return out
-
-    def lifted(v: np.ndarray) -> np.ndarray:
-        v = v.astype(float)
-        return np.column_stack([v, np.sqrt(np.maximum(0, ceiling - (v * v).sum(axis=1)))])
-
-    sample = found.orderBy(F.xxhash64("row"), "row").limit(SAMPLE).select("v").toArrow()
-    tree = Tree(lifted(matrix(sample.column("v"))))
+    vectors = vectors.where(F.col(key).isNotNull() & F.col(label).isNotNull())
+    found, width, ceiling = whole_vectors(vectors, vector, scale, id=F.col(key).cast("long"), label=F.col(label).cast("long"), asks=F.coalesce(is_anchor, F.lit(False)))
+    exact = ceiling < EXACT
+    lines = lambda table: matrix(table.column("v"), width, exact)
+    tree = Tree(lifted(lines(found.orderBy(F.xxhash64("row"), "row").limit(SAMPLE).select("v").toArrow()), ceiling))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            leaf, _ = tree.descend(lifted(matrix(b.column("v"))))
+            leaf, _ = tree.descend(lifted(lines(b), ceiling))
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(leaf)], [*b.schema.names, "leaf"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            _, ranges = tree.descend(lifted(matrix(b.column("v"))))
+            _, ranges = tree.descend(lifted(lines(b), ceiling))
             if ranges:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*ranges)], ["node", "i", "j", "least", "most"])
 
-    rows = stored(spark, found.mapInArrow(assign, "row long, id long, label long, v array<long>, asks boolean, leaf long"), "leaves")
+    rows = stored(spark, found.mapInArrow(assign, "row long, v array<long>, id long, label long, asks boolean, leaf long"), "leaves")
     ranges = rows.select("v").mapInArrow(measure, "node long, i long, j long, least double, most double")
     for r in ranges.groupBy("node", "i", "j").agg(F.min("least").alias("least"), F.max("most").alias("most")).collect():
         tree.ranges.setdefault(r.node, {})[r.i, r.j] = (r.least, r.most)
 
-    # Neighbouring leaves share a block of rows, and a leaf with more rows than a block is cut into several.
-    first, parts, block, room = [0] * tree.leaves, [1] * tree.leaves, 0, BLOCK
-    for r in sorted(rows.groupBy("leaf").count().collect()):
-        if r["count"] > room:
-            block, room = block + (room < BLOCK), BLOCK
-        first[r.leaf], parts[r.leaf] = block, -(-r["count"] // BLOCK)
-        room -= r["count"]
-        if room <= 0:
-            block, room = block + parts[r.leaf], BLOCK
-    places = spark.createDataFrame([(i, a, n) for i, (a, n) in enumerate(zip(first, parts))], "leaf long, first int, parts int")
-    rows = rows.join(F.broadcast(places), "leaf").withColumn("block", F.col("first") + F.pmod(F.xxhash64("row"), "parts").cast("int"))
+    first, parts = places([tuple(r) for r in rows.groupBy("leaf").count().collect()], tree.leaves, BLOCK)
+    blocks = spark.createDataFrame([(i, a, n) for i, (a, n) in enumerate(zip(first, parts))], "leaf long, first int, parts int")
+    rows = rows.join(F.broadcast(blocks), "leaf").withColumn("block", F.col("first") + F.pmod(F.xxhash64("row"), "parts").cast("int"))
 
     def route(home: bool):
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                v = matrix(b.column("v")).astype(float)
+                v = lines(b).astype(float)
                 if home:
                     reached = np.arange(tree.leaves) == b.column("leaf").to_numpy()[:, None]
                 elif exact:
@@ -229,7 +190,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, key: str = "vec_id", v
         reached = np.zeros((len(asks), tree.leaves), bool)
         reached[np.repeat(np.arange(len(asks)), np.diff(leaves.offsets.to_numpy())), leaves.flatten().to_numpy()] = True
         if len(asks) and len(given):
-            a, r, score = compare(ask | {"v": matrix(asks.column("v"))}, reached, row | {"v": matrix(given.column("v"))}, k)
+            a, r, score = compare(ask | {"v": lines(asks)}, reached, row | {"v": lines(given)}, k)
         else:
             a, r, score = (np.zeros(0, np.int64),) * 3
         columns = ask["ask"][a], row["row"][r], row["id"][r], score.astype(np.int64)

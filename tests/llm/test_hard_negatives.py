@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortseq.llm import hard_negatives as hard
+from cohortseq.llm import vectors
 
 SCHEMA = "vec_id long, embedding array<double>, label int, leaf string"
 
@@ -53,7 +54,7 @@ def test_far_leaves_are_left_out():
     leaf, ranges = tree.descend(rows)
     for node, i, j, least, most in ranges:
         tree.ranges.setdefault(node, {})[i, j] = (least, most)
-    asks, to = rows[:100], hard.distances(rows[:100], rows)
+    asks, to = rows[:100], vectors.distances(rows[:100], rows)
     for near, far in ((0, 10), (150, 160)):
         reached = tree.reach(asks, np.full(100, near), np.full(100, far))
         assert reached[np.nonzero((to >= near) & (to <= far))[0], leaf[np.nonzero((to >= near) & (to <= far))[1]]].all()
