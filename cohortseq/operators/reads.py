@@ -8,6 +8,8 @@ collapses the rows to one per position and value before any shuffle.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -232,40 +234,52 @@ def trim_poly_g_pairs(pairs: DataFrame, min_len: int = 10) -> DataFrame:
     return out
 
 
-def _mismatches(a: Column, b: Column, n: Column) -> Column:
-    """Positions among the first ``n`` where strings a and b differ."""
-    return F.aggregate(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        F.lit(0),
-        lambda acc, i: acc + F.when((n > 0) & (F.substring(a, i, 1) != F.substring(b, i, 1)), 1).otherwise(0),
-    )
+def _letters(seqs: pd.Series, blank: int) -> tuple[np.ndarray, np.ndarray]:
+    """(one line of bytes per sequence, lengths); N and the rest of a line hold ``blank``, which equals no base."""
+    size = seqs.str.len().to_numpy(np.int64)
+    width = int(size.max()) if len(size) else 0
+    lines = np.frombuffer("".join(seqs.str.pad(width, "right")).encode("latin-1", "replace"), np.uint8).reshape(len(size), width).copy()
+    lines[(lines == ord("N")) | (lines == ord("n")) | (lines == ord(" "))] = blank
+    return lines, size
 
 
-def overlap_insert(r1: Column, r2: Column, seed: int = 20, max_mismatch: int = 5) -> Column:
-    """Insert size from the overlap of the two mates, or null when they do not overlap.
+def find_inserts(r1: pd.Series, back: pd.Series, min_overlap: int, max_mismatch: int, max_share: float) -> pd.Series:
+    """Insert size of each pair, from the place where mate 1 fits best on the reverse complement of mate 2.
 
-    Every ``seed`` bases of mate 1 in turn are looked up in the other mate's reverse
-    complement, and the first place where the full overlap has at most
-    ``max_mismatch`` mismatches counts.  So errors hide an overlap only if they
-    touch each of its seeds.
+    Every place with ``min_overlap`` common bases is scored, so errors hide an overlap only
+    by exceeding the limits.  The least share of mismatches wins, then the longest overlap.
     """
-    rc2 = reverse_complement(r2)
-    l1, l2 = F.length(r1), F.length(r2)
+    (a, size_a), (b, size_b) = _letters(r1, 0), _letters(back, 1)
+    best, insert = np.full(len(a), np.inf), np.full(len(a), np.nan)
+    for place in range(min_overlap - a.shape[1], b.shape[1] - min_overlap + 1):
+        at_a, at_b = max(0, -place), max(0, place)
+        width = min(a.shape[1] - at_a, b.shape[1] - at_b)
+        common = np.minimum(size_a - at_a, size_b - at_b)
+        # Past the end of either mate nothing is equal, and those places are taken off again.
+        wrong = np.count_nonzero(a[:, at_a : at_a + width] != b[:, at_b : at_b + width], axis=1) - (width - common)
+        fits = (common >= min_overlap) & (wrong <= np.minimum(max_mismatch, max_share * common))
+        score = np.where(fits, wrong / np.maximum(common, 1) - common * 1e-6, np.inf)
+        better = score < best
+        best[better], insert[better] = score[better], size_b[better] - place
+    return pd.Series(insert).astype("Int32")
+
+
+def overlap_insert(r1: Column, r2: Column, min_overlap: int = 20, max_mismatch: int = 5, max_share: float = 0.2) -> Column:
+    """Insert size from the overlap of the two mates, or null when they do not overlap.
 
-    def agrees(p: Column) -> Column:
-        """Whether mate 1 fits with its first base at place ``p`` of the complement; places before 1 lie ahead of it."""
-        start1, start2 = F.greatest(F.lit(1), 2 - p), F.greatest(F.lit(1), p)
-        n = F.least(l1 - start1, l2 - start2) + 1
-        return (n >= seed) & (_mismatches(F.substring(r1, start1, l1), F.substring(rc2, start2, l2), n) <= max_mismatch)
+    An overlap has at least ``min_overlap`` bases, and at most ``max_mismatch`` of them, and
+    ``max_share`` of all, differ; N differs from everything.
+    """
+    @F.pandas_udf("int")
+    def inserts(one: pd.Series, other: pd.Series) -> pd.Series:
+        # Small parts keep the compared bytes within the processor's cache.
+        parts = [find_inserts(one[i : i + 512].fillna(""), other[i : i + 512].fillna(""), min_overlap, max_mismatch, max_share) for i in range(0, len(one), 512)]
+        return pd.concat(parts, ignore_index=True) if parts else pd.Series([], dtype="Int32")
 
-    starts = F.sequence(F.lit(1), F.greatest(l1 - seed + 1, F.lit(1)), F.lit(seed))
-    hits = F.transform(starts, lambda i: F.struct(F.instr(rc2, F.substring(r1, i, F.lit(seed))).alias("at"), i.alias("i")))
-    places = F.array_distinct(F.transform(F.filter(hits, lambda h: h["at"] > 0), lambda h: h["at"] - h["i"] + 1))
-    place = F.get(F.filter(places, agrees), 0)
-    return F.when((l1 >= seed) & (l2 >= seed), l2 - place + 1)
+    return inserts(F.upper(r1), F.upper(reverse_complement(r2)))
 
 
-def trim_adapters(pairs: DataFrame, adapters: DataFrame | None = None, seed: int = 20, max_mismatch: int = 5,
+def trim_adapters(pairs: DataFrame, adapters: DataFrame | None = None, min_overlap: int = 20, max_mismatch: int = 5,
                   adapter_prefix: int = 10) -> DataFrame:
     """Cut adapter read-through from both mates.
 
@@ -274,7 +288,7 @@ def trim_adapters(pairs: DataFrame, adapters: DataFrame | None = None, seed: int
     overlap, and when a sample's adapter is known, each mate is cut at the first
     exact occurrence of the adapter's first bases.
     """
-    insert = overlap_insert(F.col("r1_seq"), F.col("r2_seq"), seed, max_mismatch)
+    insert = overlap_insert(F.col("r1_seq"), F.col("r2_seq"), min_overlap, max_mismatch)
     out = pairs.withColumn("insert_size", insert)
     if adapters is not None:
         ad = adapters.select("sample_id", F.substring("adapter", 1, adapter_prefix).alias("_ad"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortseq.operators import manifest, qc
+from cohortseq.session import scratch_path
 from cohortseq.sources.qc_reports import entries_to_metrics, report_entries
 from cohortseq.sources.tables import Tables
 
@@ -30,10 +31,17 @@ def parse_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.parse_sample_ids(Tables(spark, data_dir).sample_sheet)
 
 
-def sample_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bound sample sheet with assay, resolved inputs and a status per sample."""
+def sample_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bound sample sheet with assay, resolved inputs and a status per sample.
+
+    Written to a new folder: ``samples``, and ``sample_problems`` with those that cannot run.
+    """
     t = Tables(spark, data_dir)
-    return manifest.sample_intake(t.sample_sheet, t.file_listing)
+    out = (out_dir or scratch_path(spark, "sample-intake")).rstrip("/")
+    manifest.sample_intake(t.sample_sheet, t.file_listing).write.parquet(f"{out}/samples")
+    intake = spark.read.parquet(f"{out}/samples")
+    intake.filter("status <> 'ok'").write.parquet(f"{out}/sample_problems")
+    return intake
 
 
 def sample_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +60,3 @@ def sample_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
         has_alignment.alias("has_alignment"),
         ready.alias("ready"),
     )
-
-
-def write_sample_intake(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the resolved manifest and the report of samples that cannot run."""
-    intake = sample_intake(spark, data_dir)
-    intake.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/samples")
-    intake.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/sample_problems")
-
-
-def write_case_intake(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the validated case table and one violation row per case and problem."""
-    t = Tables(spark, data_dir)
-    problems = manifest.case_problems(t.case_sheet, t.file_listing)
-    problems.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/cases")
-    manifest.case_violations(problems).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/case_violations")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortseq.operators import qc
+from cohortseq.operators import measured_qc, qc
+from cohortseq.session import scratch_path, stored
 from cohortseq.sources.qc_reports import entries_to_metrics, report_entries
 from cohortseq.sources.tables import Tables
 
@@ -74,3 +75,14 @@ def qc_failures_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many samples fail each gate across the cohort."""
     entries, metrics = _parsed(spark, data_dir)
     return qc.qc_failures_by_reason(qc.qc_summary(entries, metrics))
+
+
+def measured_qc_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The QC sheet measured on the cohort's own reads and alignments.
+
+    It is also written as one CSV report with a header row, to a new folder.
+    """
+    t = Tables(spark, data_dir)
+    sheet = stored(spark, measured_qc.measured_qc_sheet(t.reads, t.alignments, t.contigs, t.intervals), "qc-sheet")
+    sheet.coalesce(1).sortWithinPartitions("sample_id").write.csv(out_dir or scratch_path(spark, "qc-report"), header=True)
+    return sheet

@@ -189,22 +189,16 @@ def adapter_content(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.adapter_content(_reads(spark, data_dir))
 
 
-def validate_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record checks per FASTQ file."""
-    return R.validate_reads(_reads(spark, data_dir))
-
+def validate_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Record checks per FASTQ file.
 
-def write_validated_reads(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write valid records as a typed read table and invalid ones, with file and reason, to quarantine.
-
-    Writes ``<out_dir>/reads`` (partitioned by sample) and ``<out_dir>/quarantine``;
-    returns the per-file checks.
+    Written to a new folder: valid records as ``reads``, by sample, and the others as
+    ``quarantine``, with their file and a reason.
     """
+    out = (out_dir or scratch_path(spark, "validated-reads")).rstrip("/")
     valid, quarantined = R.split_valid_reads(_reads(spark, data_dir))
-    valid.write.mode("overwrite").partitionBy("sample_id").parquet(f"{out_dir}/reads")
-    quarantined.select("sample_id", "source_file", "mate", "read_name", "reason").write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine"
-    )
+    valid.write.partitionBy("sample_id").parquet(f"{out}/reads")
+    quarantined.select("sample_id", "source_file", "mate", "read_name", "reason").write.parquet(f"{out}/quarantine")
     return R.validate_reads(_reads(spark, data_dir))
 
 

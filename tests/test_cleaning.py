@@ -41,6 +41,20 @@ def test_overlap_survives_an_error_in_the_first_bases(spark):
         assert got == size
 
 
+def test_short_inserts_are_found_despite_errors(spark):
+    pairs, want = [], []
+    for size in range(25, 45):
+        for errors in range(6):
+            r1, r2 = mates(bases(size, size), 101 - size % 3, ADAPTER + bases(1, 90))
+            for at in random.Random(size * 10 + errors).sample(range(size), errors):
+                r1 = r1[:at] + PAIR[r1[at]] + r1[at + 1 :]
+            pairs.append((len(pairs), r1, r2))
+            want.append(size)
+    pairs += [(len(pairs), "N" * 100, "N" * 100), (len(pairs) + 1, None, "ACGT"), (len(pairs) + 2, bases(7, 100), bases(8, 90))]
+    rows = spark.createDataFrame(pairs, "i int, a string, b string").select("i", R.overlap_insert(F.col("a"), F.col("b")).alias("n"))
+    assert [r.n for r in rows.orderBy("i").collect()] == [*want, None, None, None]
+
+
 def test_adapters_come_from_read_ends_only(spark):
     short, long = [bases(i, 70) for i in range(8)], [bases(100, 40) + bases(200 + i, 110) for i in range(8)]
     reads = read_table(spark, short + long).union(read_table(spark, long, "clean"))
