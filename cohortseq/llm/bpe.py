@@ -37,6 +37,8 @@ def cuts(texts: words.Texts) -> np.ndarray:
 
 #: ASCII punctuation without apostrophes between a letter and white space, which the splitter sets apart; and words of letters that the normaliser only puts in lower case.
 _STOPS = re.compile(rb"(?<=[A-Za-z])([!-&(-/:-@[-`{-~]+)(?=\s)"), re.compile(rb"(?<=\xc3[\x9f-\xb6\xb8-\xbf])([!-&(-/:-@[-`{-~]+)(?=\s)")
+#: A capital before a non-ASCII character, which may be a combining mark, and any other capital.
+_MARKED, _CAPITAL = re.compile(rb"[A-Z][\x80-\xff]"), re.compile(rb"[A-Z](?![\x80-\xff])")
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
@@ -86,7 +88,8 @@ class Encoder:
     def joined(self, text: bytes) -> tuple[int, str, str] | None:
         """The encoding of text between white space."""
         if b"<|" not in text:  # else it may hold a special token, whose case matters
-            text = text.lower()
+            # The normaliser composes characters first, and a capital may compose with a mark otherwise than its small letter.
+            text = _CAPITAL.sub(lambda m: m[0].lower(), text) if _MARKED.search(text) else text.lower()
         for stop in _STOPS:
             text = stop.sub(rb" \1", text)
         get, learn = self.words.get, self.learn
