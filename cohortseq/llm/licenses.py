@@ -33,6 +33,16 @@ TEMPLATES = {
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "All rights reserved": "All rights reserved",
 }
+#: Words that tell a license from others; they must stand in the text unchanged, with nothing between them.
+NAMES = {
+    "Apache-2.0": "apache license",
+    "MIT": "mit license",
+    "GPL": "gnu general public license",
+    "GPL notice": "gnu general public license",
+    "CC-BY-NC-4.0": "cc by nc 4 0",
+    "CC-BY-4.0": "attribution 4 0",
+    "CC-BY-SA-4.0": "attribution sharealike 4 0",
+}
 _WORD = re.compile(r"\w+")
 #: Words of any text, which lead to passages only where a template has too few others.
 _PLAIN = frozenset("a all an and any as at be by do for from in is it may not of on or see so that the this to under with you".split())
@@ -94,6 +104,20 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+@cache
+def _name_places(name: str) -> range:
+    """Where a template holds the words that name its license."""
+    template, own = _TEMPLATES[name], NAMES.get(name, "").split()
+    start = next(i for i in range(len(template)) if template[i : i + len(own)] == own)
+    return range(start, start + len(own))
+
+
+def named(name: str, pairs: list[tuple[int, int]]) -> bool:
+    """Whether aligned words hold the license's own name as one piece."""
+    at, own = {j: i for i, j in pairs}, _name_places(name)
+    return all(j in at for j in own) and (not own or at[own[-1]] - at[own[0]] == len(own) - 1)
+
+
 def find_licenses(text: str, coverage: float = 0.8) -> list[tuple[str, int, int, float]]:
     """(license, start, end, coverage) of notices in a text, in order; of overlapping ones, the one with most matched words."""
     leads = _leads(coverage)
@@ -112,7 +136,7 @@ def find_licenses(text: str, coverage: float = 0.8) -> list[tuple[str, int, int,
                 continue
             pairs = align(passage, template)
             share = len(pairs) / len(template)
-            if pairs and share >= coverage:
+            if pairs and share >= coverage and named(name, pairs):
                 found.append((len(pairs), share, places[low + pairs[0][0]][0], places[low + pairs[-1][0]][1], name))
     kept: list[tuple[str, int, int, float]] = []
     for _, share, start, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
@@ -124,7 +148,8 @@ def find_licenses(text: str, coverage: float = 0.8) -> list[tuple[str, int, int,
 def licenses(docs: DataFrame, coverage: float = 0.8) -> DataFrame:
     """``docs`` with ``licenses``: (license, start, end, coverage) of each notice, in code points, ends exclusive.
 
-    A notice counts if at least ``coverage`` of a template's words are aligned.  Null and
+    A notice counts if at least ``coverage`` of a template's words are aligned, its license's
+    name among them.  A column ``licenses`` of the input is replaced.  Null and
     empty texts have none.  Each text is searched whole, where it lies.
     """
     docs = docs.drop("licenses")

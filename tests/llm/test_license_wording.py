@@ -15,7 +15,18 @@ def test_short_notices_are_found_without_their_first_word(text, name, share):
 
 
 @pytest.mark.parametrize("name", licenses.TEMPLATES)
-def test_no_single_changed_word_hides_a_notice(name):
-    words = re.findall(r"\w+", licenses.TEMPLATES[name])
+def test_no_single_changed_word_hides_a_notice_but_one_of_its_name(name):
+    words, own = re.findall(r"\w+", licenses.TEMPLATES[name]), licenses.NAMES.get(name, "").split()
+    start = next(i for i in range(len(words)) if [w.lower() for w in words[i : i + len(own)]] == own)
     for i in range(len(words) if len(words) >= 5 else 0):
-        assert licenses.find_licenses(" ".join([*words[:i], "changed", *words[i + 1 :]])), i
+        found = [f[0] for f in licenses.find_licenses(" ".join([*words[:i], "changed", *words[i + 1 :]]))]
+        assert name not in found if start <= i < start + len(own) else found, i
+
+
+def test_a_license_is_named_only_by_its_own_words():
+    for text in ("Released under the BSD License", "Licensed under the Mozilla Public License, Version 2.0", "Licensed under CC BY 4.0 (also BY-SA)",
+                 "This work is licensed under the GNU Lesser General Public License, version 3",
+                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"):
+        assert licenses.find_licenses(text) == [], text
+    for name, text in licenses.TEMPLATES.items():
+        assert [f[0] for f in licenses.find_licenses(f"Notes. {text}\nMore.")] == [name]
