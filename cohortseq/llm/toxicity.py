@@ -38,6 +38,9 @@ DISGUISED = re.compile(
     rf"|(?<!{_L[:-1]}._*-]){_L}*(?:[{_SIGNS}]+[a-z]|([a-z])\2\2){_L}*"
 )
 
+#: What looks disguised, but is a number: without any letter, or an ordinal.
+NUMBER = re.compile(r"[^a-z]*|\d+(?:st|nd|rd|th)")
+
 _CODE = np.zeros(256, np.int64)
 _CODE[97:123] = np.arange(1, 27)
 _LETTER = _CODE > 0
@@ -51,8 +54,8 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(27**3, np.int64)
         for b in words.slices(batches):
-            code = _CODE[words.buffer(pc.utf8_lower(b.column("text")))[0]]
-            code = np.concatenate([[0, 0], code, [0]])
+            data, offsets = words.buffer(pc.utf8_lower(b.column("text")))
+            code = np.insert(_CODE[data], np.repeat(offsets, 2), 0)  # no letters follow each other across texts
             sums += np.bincount(code[:-2] * 729 + code[1:-1] * 27 + code[2:], minlength=27**3)
         used = np.flatnonzero(sums)
         yield pa.record_batch({"gram": used, "n": sums[used]})
@@ -121,7 +124,7 @@ def restored(column: pa.Array, model: np.ndarray) -> pa.Array:
     def plain(m: re.Match) -> str:
         token = m[0]
         if token not in known:
-            known[token] = restore(token, model)
+            known[token] = token if NUMBER.fullmatch(token) else restore(token, model)
         return known[token]
 
     pieces, longer, done = [], np.zeros(len(offsets), np.int64), 0

@@ -17,3 +17,9 @@ def test_spaced_runs_keep_their_words_apart_at_any_length(spark):
     assert {"stupid", "idiot"} <= set(got[1].split())
     assert got[2] == "a stupid idea"
     assert set(got[3].split()) == {"stupid"}
+
+
+def test_numbers_stay_numbers(spark):
+    texts = ["from 10.0.0.1 to 1.0.0.4", "4 5 5 4 0 1 9", "the 1st, 3rd and 20th", "1 0 0 1 3 4"]
+    docs = spark.createDataFrame([(i, "the first and the third stone of the tower") for i in range(20)], "doc_id long, text string")
+    assert toxicity.restored(pa.array(texts), toxicity.letter_model(docs)).to_pylist() == texts
