@@ -52,7 +52,8 @@ def with_next(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, DataFra
     """(``df`` with ``bucket``, first row of each bucket's successor, window in a bucket) in descending order of ``key``.
 
     Buckets are ranges between quantiles of the key, so that no task orders more than
-    one of them.  The successor of the last bucket is the first one.
+    one of them.  Null keys come last, in a bucket of their own.  The successor of the
+    last bucket is the first one.
     """
     side = max(1, int(buckets**0.5))
     splits = df.agg(F.percentile_approx(key, [i / side**2 for i in range(1, side**2)] or [0.5], 20 * side**2)).first()[0] or []
@@ -63,7 +64,7 @@ def with_next(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, DataFra
     kind = df.schema[key].dataType.simpleString()
     coarse = above(F.array(*(F.lit(p[-1]) for p in parts if p)).cast(f"array<{kind}>"))
     fine = above(F.coalesce(F.get(F.array(*(F.array(*map(F.lit, p)).cast(f"array<{kind}>") for p in parts)), coarse), F.array().cast(f"array<{kind}>")))
-    df = df.withColumn("bucket", F.when(F.col(key).isNull(), len(splits)).otherwise(coarse * side + fine))
+    df = df.withColumn("bucket", F.when(F.col(key).isNull(), (len(parts) + 1) * side).otherwise(coarse * side + fine))
     first = df.groupBy("bucket").agg(F.max(F.struct(key, "text"))["text"].alias("text"))
     order = Window.orderBy("bucket")
     wrapped = F.coalesce(F.lead("text").over(order), F.first("text").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))

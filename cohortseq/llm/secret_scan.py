@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -93,6 +94,17 @@ def battery(token: str) -> float:
     return p if digits else max(p, wordlike(token))
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The union of spans, as disjoint ones in order."""
+    union: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if union and a < union[-1][1]:
+            union[-1] = (union[-1][0], max(b, union[-1][1]))
+        else:
+            union.append((a, b))
+    return union
+
+
 def random_spans(text: str, taken: list[tuple[int, int]], rate: float) -> list[tuple[int, int]]:
     """Spans of random-looking strings clear of ``taken``, at false-discovery rate ``rate`` within the text.
 
@@ -102,10 +114,13 @@ def random_spans(text: str, taken: list[tuple[int, int]], rate: float) -> list[t
     hyphenated words don't raise the bar for its keys.  Overlapping finds become one.
     """
     families: dict[str, list[tuple[int, int]]] = {}
+    taken = merged(taken)
+    starts = [a for a, _ in taken]
     for form in CANDIDATES:
         for m in form.finditer(text):
             a, b = m.span()
-            if b - a >= SHORTEST and not any(a < d and c < b for c, d in taken):
+            before = bisect_left(starts, b)  # of the taken spans that start before b, the last one reaches furthest
+            if b - a >= SHORTEST and not (before and taken[before - 1][1] > a):
                 family = "dashes" if "-" in m[0] or "_" in m[0] else "digits" if any(c.isdigit() for c in m[0]) else "letters"
                 # A run of letters and digits alone is found in both alphabets, and between '+' or '/' it is part of a longer one.
                 if family == "dashes" or form is CANDIDATES[0]:
@@ -116,13 +131,7 @@ def random_spans(text: str, taken: list[tuple[int, int]], rate: float) -> list[t
         ranked = sorted((battery(text[a:b]) * mean / (b - a), a, b) for a, b in found)
         last = max((i for i, (p, _, _) in enumerate(ranked, 1) if p <= rate * i / len(ranked)), default=0)
         kept += [(a, b) for _, a, b in ranked[:last]]
-    spans: list[tuple[int, int]] = []
-    for a, b in sorted(kept):
-        if spans and a < spans[-1][1]:
-            first, end = spans.pop()
-            a, b = first, max(b, end)
-        spans.append((a, b))
-    return spans
+    return merged(kept)
 
 
 def find_secrets(text: str, rate: float = 0.01) -> list[tuple[int, str, int, int, int]]:
