@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortseq.operators import copy_number as CN
 from cohortseq.operators.manifest import sample_intake
+from cohortseq.operators.recurrent_changes import recurrent_copy_changes as recurring, tumor_samples
 from cohortseq.session import stored
 from cohortseq.sources.tables import Tables
 from cohortseq.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
@@ -103,6 +104,13 @@ def correct_bin_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected.select("sample_id", "chrom", "start", "end", "log2_ratio")
 
 
+def recurrent_copy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bins that more tumors gain or lose than chance explains."""
+    t = Tables(spark, data_dir)
+    tumors = broadcast_if_small(tumor_samples(t.case_sheet), MAX_BROADCAST_ROWS)
+    return recurring(CN.correct_bin_bias(_masked(t, t.alignments.join(tumors, "sample_id", "left_semi"))))
+
+
 def score_copy_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log likelihood of each bin under each copy state at the default settings."""
     return CN.score_copy_states(CN.correct_bin_bias(_masked(Tables(spark, data_dir))))
