@@ -14,11 +14,17 @@ trinucleotide would cross the edge of an aligned block piece are not counted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortseq.functions.flags import DEPTH_EXCLUDE, SUPPLEMENTARY, has_none
+from cohortseq.functions.letters import IS_BASE, UPPER, Letters, positions, slices, tallied
 from cohortseq.operators.reference import blocks_with_reference, read_blocks
+from cohortseq.session import stored
 
 COUNT_EXCLUDE = DEPTH_EXCLUDE | SUPPLEMENTARY
 COLUMNS = ("sample_id", "kind", "stratum", "total", "count", "rate")
@@ -32,7 +38,8 @@ def gc_windows(genome: DataFrame, window: int = 100) -> DataFrame:
         "chrom", "start", "end", "seq",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("end") - F.col("start")) / window) - 1)).alias("k"),
     )
-    piece = F.upper(F.substring("seq", (F.col("k") * window + 1).cast("int"), window))
+    # Bytes are cut by address; a string would be walked from the tile's first base for every window.
+    piece = F.upper(F.substring(F.col("seq").cast("binary"), (F.col("k") * window + 1).cast("int"), F.lit(window)).cast("string"))
     gc = F.length(piece) - F.length(F.translate(piece, "GC", ""))
     return w.select(
         "chrom", (F.col("start") + F.col("k") * window).alias("start"), piece.alias("_p"), gc.alias("_gc"),
@@ -76,22 +83,36 @@ def substitution_rates(alignments: DataFrame, genome: DataFrame, min_bq: int = 2
     """Per sample, reference trinucleotide and observed base: bases seen and the share that differ."""
     blocks = read_blocks(alignments, exclude=COUNT_EXCLUDE, min_mapq=min_mapq, keep=("sample_id", "seq", "qual"))
     pieces = blocks_with_reference(blocks, genome)
-    i = F.col("_i")
-    e = pieces.filter(F.col("piece_len") >= 3).select(
-        "sample_id", "seq", "qual", "ref", "piece_read_start",
-        F.explode(F.sequence(F.lit(1), F.col("piece_len") - 2)).alias("_i"),
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "piece_len"):
+            sample = b.column("sample_id").dictionary_encode()
+            number = sample.indices.fill_null(len(sample.dictionary)).to_numpy(zero_copy_only=False).astype(np.int64)
+            first, length = (b.column(c).to_numpy(zero_copy_only=False) for c in ("piece_read_start", "piece_len"))
+            seq, qual, ref = (Letters(b.column(c)) for c in ("seq", "qual", "ref"))
+            row, i = positions(length - 2)
+            at = first[row] + i + 1
+            base, left, middle, right = UPPER[seq(row, at)], ref(row, i), ref(row, i + 1), ref(row, i + 2)
+            named = np.all([(x != ord("N")) & (x != 0) for x in (left, middle, right)], axis=0)
+            seen = np.flatnonzero(named & IS_BASE[base] & (qual(row, at).astype(np.int64) - 33 >= min_bq))
+            key = number[row[seen]]
+            for letter in (left, middle, right, base):
+                key = key << 8 | letter[seen]
+            key, n = tallied(key)
+            text = [key.to_bytes(4, "big").decode("latin-1") for key in (key & 0xFFFFFFFF).tolist()]
+            whose = pa.array(key >> 32, mask=key >> 32 == len(sample.dictionary))
+            yield pa.record_batch(
+                [sample.dictionary.take(whose), pa.array([t[:3] for t in text], pa.string()), pa.array([t[3] for t in text], pa.string()), pa.array(n, pa.int64())],
+                ["sample_id", "ctx", "base", "n"],
+            )
+
+    bases = pieces.select("sample_id", "seq", "qual", "ref", "piece_read_start", "piece_len").mapInArrow(
+        count, "sample_id string, ctx string, base string, n long"
     )
-    off = F.col("piece_read_start") + i
-    bases = e.select(
-        "sample_id",
-        F.substring("ref", i.cast("int"), 3).alias("ctx"),
-        F.upper(F.substring("seq", (off + 1).cast("int"), 1)).alias("base"),
-        (F.ascii(F.substring("qual", (off + 1).cast("int"), 1)) - 33).alias("bq"),
-    ).filter((F.col("bq") >= min_bq) & F.col("base").isin("A", "C", "G", "T") & ~F.col("ctx").contains("N"))
     ctx, base = _fold(F.col("ctx"), F.col("base"))
-    counts = bases.select("sample_id", ctx.alias("ctx"), base.alias("base")).groupBy("sample_id", "ctx", "base").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = bases.select("sample_id", ctx.alias("ctx"), base.alias("base"), "n").groupBy("sample_id", "ctx", "base").agg(F.sum("n").alias("n"))
+    # Totals and shares both read these few counts, so they are written once.
+    counts = stored(alignments.sparkSession, counts, "substitutions")
     per_ctx = counts.groupBy("sample_id", "ctx").agg(F.sum("n").alias("total"))
     subs = counts.filter(F.substring("ctx", 2, 1) != F.col("base")).join(per_ctx, ["sample_id", "ctx"])
     return subs.select(
