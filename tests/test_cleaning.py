@@ -81,3 +81,10 @@ def test_only_a_missing_store_is_empty(spark, tmp_path):
     (broken / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception):
         VersionedTable(spark, str(broken)).exists()
+
+
+def test_overlaps_are_searched_once_when_their_result_is_filtered(spark):
+    pairs = spark.createDataFrame([("s", "ACGT" * 10, "ACGT" * 10)], "sample_id string, r1_seq string, r2_seq string")
+    found = pairs.select(R.overlap_insert(F.col("r1_seq"), F.col("r2_seq")).alias("size")).filter("size > 20")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r["size"] for r in found.collect()] == [40]
