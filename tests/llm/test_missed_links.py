@@ -28,3 +28,9 @@ def test_links_that_no_bucket_shows_are_found(spark):
     # A single band of many samples, so that most pairs share no bucket.
     got = {r.doc_id: r.class_doc_id for r in near_duplicates.near_duplicates(docs, bands=1, rows=20).collect()}
     assert got == {i: i - i % 2 for i in range(300)}
+
+
+def test_one_text_of_each_close_pair_is_kept(spark):
+    docs = spark.createDataFrame(list(enumerate(close_pairs(150))), "doc_id long, text string")
+    kept = near_duplicates.without_near_duplicates(docs, bands=1, rows=20)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 300, 2))
