@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from cohortseq.operators import indels, sample_match
+from cohortseq.operators import indels, sample_match, somatic
 from tests.test_mapping_recal import ALN
 
 SHEET = "case_id string, tumor_sample_id string, normal_sample_id string, tumor_bam string, normal_bam string"
@@ -47,3 +47,24 @@ def test_a_swapped_normal_is_named(spark, monkeypatch):
     assert {c: r.best_normal for c, r in got.items()} == {f"c{i}": f"N{own[i]}" for i in range(people)}
     assert [r.own_is_best for _, r in sorted(got.items())] == [True, True, False, False, True, True, True]
     assert all(r.best_relatedness > 0.7 and r.n_sites > 250 for r in got.values()) and got["c2"].relatedness < 0.3
+
+
+def test_a_planted_mutation_is_called_from_evidence_gathered_once(spark):
+    draw = random.Random(5)
+    contig = "".join(draw.choice("ACGT") for _ in range(300))
+    new = "A" if contig[150] != "A" else "C"
+    genome = spark.createDataFrame([("chr1", at, at + 100, contig[at : at + 100]) for at in (0, 100, 200)], "chrom string, start long, end long, seq string")
+    rows = []
+    for sample, n, changed in (("T", 20, 8), ("N", 15, 0)):
+        for i in range(n):
+            seq = contig[100 + i : 200 + i]
+            if i < changed:
+                seq = seq[: 50 - i] + new + seq[51 - i :]
+            rows.append((sample, sample, f"{sample}{i}", 16 * (i % 2), "chr1", 101 + i, 60, "100M", "=", 1, 200, seq, "I" * 100))
+    sheet = spark.createDataFrame([("c", "T", "N", "", "")], SHEET)
+    calls = somatic.call_somatic(spark.createDataFrame(rows, ALN), genome, sheet)
+    tagged = somatic.flag_artifacts(calls, genome)
+    # Reads are compared with the reference once, not again for each figure that a call or a tag needs.
+    assert all("MapInArrow" not in df._jdf.queryExecution().toString() for df in (calls, tagged))
+    got = [(r.case_id, r.chrom, r.pos, r.ref, r.alt, r.t_depth, r.t_alt, r.n_depth, r.n_alt, r.t_alt_fwd, r.context, r.filters) for r in tagged.collect()]
+    assert got == [("c", "chr1", 151, contig[150], new, 20, 8, 15, 0, 4, contig[140:161], [])]
