quality_by_tile: keep ten cycles of a tile in one row

Symptom: The profile of flow-cell tiles spills to disk in every stage once tasks have little memory.
Evidence: Every tile had a row per cycle, each with the names of its sample and tile. On 381 MB of reads with 8 tasks sharing a 2 GB heap, grouping and sorting these rows spilled 960 MB, and a task held up to 243 MB.
Fix: Ten neighbouring cycles of a tile share a row while they are summed, shuffled and compared with the other tiles. They become rows of their own at the end.
Effect: at 1 GB of input CPU 995 -> 633 s, shuffle 1.93 -> 0.52 GB, spill 0.56 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 59 -> 32 s, peak JVM execution memory of a task 906 -> 185 MB; at 6 GB of input CPU 6064 -> 2400 s, shuffle 11.65 -> 3.10 GB, spill 4.23 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 134 -> 55 s, peak JVM execution memory of a task 1376 -> 369 MB; with hot keys, at 1 GB of input CPU 1273 -> 486 s, shuffle 1.92 -> 0.52 GB, spill 0.62 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 79 -> 24 s, peak JVM execution memory of a task 705 -> 185 MB.

@@ -21,6 +21,8 @@ KEY = ("sample_id", "mate")
 PERCENTILES = (10, 25, 50, 75, 90)
 # Adapter used for the adapter-content profile when none is given.
 DEFAULT_ADAPTER = "AGTCGGAAGTGC"
+# Neighbouring cycles whose sums share a row in the profile by tile.
+CYCLES_PER_ROW = 10
 
 
 def read_stats(reads: DataFrame) -> DataFrame:
@@ -94,16 +96,33 @@ def tile_of(read_name: Column | str) -> Column:
 
 
 def quality_by_tile(reads: DataFrame) -> DataFrame:
-    """Each flow-cell tile's mean quality per cycle and its departure from the cycle mean."""
-    tiled = reads.select(*KEY, tile_of("read_name").alias("tile"), "qual").filter(F.col("tile").isNotNull())
-    exploded = tiled.select(*KEY, "tile", F.posexplode(F.split("qual", "")).alias("i", "ch")).filter(F.col("ch") != "")
-    per = exploded.groupBy(*KEY, "tile", (F.col("i") + 1).cast("int").alias("cycle")).agg(
-        F.sum(F.ascii("ch") - 33).alias("qsum"), F.count(F.lit(1)).alias("n")
+    """Each flow-cell tile's mean quality per cycle and its departure from the cycle mean.
+
+    A row holds the sums of ``CYCLES_PER_ROW`` neighbouring cycles until the end, so a tile's names are
+    kept, shuffled and sorted once for all of them and not once per cycle.
+    """
+    tiled = reads.select(*KEY, tile_of("read_name").alias("tile"), "qual").filter(
+        F.col("tile").isNotNull() & (F.length("qual") > 0)
     )
-    cyc = Window.partitionBy(*KEY, "cycle")
-    overall = F.sum("qsum").over(cyc) / F.sum("n").over(cyc)
-    mean_q = F.col("qsum") / F.col("n")
-    return per.select(*KEY, "tile", "cycle", mean_q.alias("mean_q"), (mean_q - overall).alias("deviation"))
+    # "first" counts the cycles before those of the row.
+    runs = tiled.select(
+        *KEY, "tile", "qual", F.explode(F.sequence(F.lit(0), F.length("qual") - 1, F.lit(CYCLES_PER_ROW))).alias("first")
+    ).select(*KEY, "tile", "first", F.substring(F.col("qual"), F.col("first") + 1, F.lit(CYCLES_PER_ROW)).alias("run"))
+    cycles = range(1, CYCLES_PER_ROW + 1)
+    sums = [F.sum(F.when(F.length("run") >= i, F.ascii(F.substring("run", i, 1)) - 33)).alias(f"qsum{i}") for i in cycles]
+    counts = [F.count_if(F.length("run") >= i).alias(f"n{i}") for i in cycles]
+    per = runs.groupBy(*KEY, "tile", "first").agg(*sums, *counts)
+    all_tiles = Window.partitionBy(*KEY, "first")
+    per = per.withColumns({
+        f"overall{i}": F.try_divide(F.sum(f"qsum{i}").over(all_tiles), F.sum(f"n{i}").over(all_tiles)) for i in cycles
+    })
+    mean_q = {i: F.try_divide(f"qsum{i}", f"n{i}") for i in cycles}
+    figures = [
+        F.struct((F.col("first") + i).alias("cycle"), mean_q[i].alias("mean_q"), (mean_q[i] - F.col(f"overall{i}")).alias("deviation"))
+        for i in cycles
+    ]
+    # A tile whose reads end within the row's cycles has no mean for the others.
+    return per.select(*KEY, "tile", F.inline(F.array(*figures))).filter(F.col("mean_q").isNotNull())
 
 
 def base_content_by_cycle(reads: DataFrame) -> DataFrame:
